@@ -88,7 +88,7 @@ def fill_drivers(rows: DataFrame, salary_floor: Column) -> DataFrame:
         F.when(debt.isNull() | F.isnan(debt), F.lit(DEFAULT_DEBT)).otherwise(debt).alias("current_debt"),
         F.coalesce(F.col("category"), F.lit(DEFAULT_CATEGORY)).alias("category"),
         "InputFile",
-        *[c for c in (FILE_TIME, "salary_missing") if c in rows.columns],
+        *[c for c in (FILE_TIME, "salary_missing", "__raw_date", "__raw_id") if c in rows.columns],
     )
     flag = F.when(F.col("health_score") < RISK_THRESHOLD, F.lit("True")).otherwise(F.lit("False"))
     return filled.withColumn("flag", flag)
@@ -150,20 +150,20 @@ def upsert_drivers(target: DataFrame | None, batch_bronze: DataFrame, salary_flo
     """Next silver credit-risk table after upserting a batch of bronze rows.
 
     Rows match on (customer_id, date), NULLs matching NULLs, and the version
-    from the later file wins.  The stored table keeps ``salary_missing`` so an
-    imputed salary is imputed again from ``salary_floor`` (the minimum over
-    all bronze rows) whenever that minimum changes.
+    from the later file wins (ties by the raw values as text, which the stored
+    table keeps as ``__raw_date`` and ``__raw_id``).  The stored table also
+    keeps ``salary_missing`` so an imputed salary is imputed again from
+    ``salary_floor`` (the minimum over all bronze rows) whenever it changes.
     """
-    batch = typed_drivers(batch_bronze).drop("__raw_date", "__raw_id")
+    batch = typed_drivers(batch_bronze)
     batch = batch.withColumn("salary_missing", F.col("monthly_salary").isNull())
     if target is not None:
         restored = target.select(
             "date", "customer_id",
             F.when(~F.col("salary_missing"), F.col("monthly_salary")).alias("monthly_salary"),
-            "health_score", "current_debt", "category", "InputFile", FILE_TIME, "salary_missing",
+            "health_score", "current_debt", "category", "InputFile", FILE_TIME, "__raw_date", "__raw_id",
+            "salary_missing",
         )
         batch = restored.unionByName(batch)
-    order = [FILE_TIME, "InputFile", F.col("monthly_salary").cast("string"),
-             F.col("health_score").cast("string"), F.col("current_debt").cast("string"), "category"]
-    latest = latest_per_key(batch, ["customer_id", "date"], order)
+    latest = latest_per_key(batch, ["customer_id", "date"], DRIVER_ORDER)
     return fill_drivers(latest, salary_floor)
