@@ -61,16 +61,18 @@ def typed_drivers(bronze: DataFrame) -> DataFrame:
     )
 
 
-DRIVER_ORDER: list[str | Column] = [
-    FILE_TIME, "InputFile", "__raw_date", "__raw_id",
-    F.col("monthly_salary").cast("string"), F.col("health_score").cast("string"),
-    F.col("current_debt").cast("string"), "category",
-]
+def driver_order() -> list[str | Column]:
+    """Version order of a credit-risk row: file time, file path, then the values as text."""
+    return [
+        FILE_TIME, "InputFile", "__raw_date", "__raw_id",
+        F.col("monthly_salary").cast("string"), F.col("health_score").cast("string"),
+        F.col("current_debt").cast("string"), "category",
+    ]
 
 
 def latest_drivers(bronze: DataFrame) -> DataFrame:
     """One typed, unfilled credit-risk row per (customer_id, date), NULLs matching."""
-    return latest_per_key(typed_drivers(bronze), ["customer_id", "date"], DRIVER_ORDER)
+    return latest_per_key(typed_drivers(bronze), ["customer_id", "date"], driver_order())
 
 
 def min_salary(bronze: DataFrame) -> Column:
@@ -165,5 +167,5 @@ def upsert_drivers(target: DataFrame | None, batch_bronze: DataFrame, salary_flo
             "salary_missing",
         )
         batch = restored.unionByName(batch)
-    latest = latest_per_key(batch, ["customer_id", "date"], DRIVER_ORDER)
+    latest = latest_per_key(batch, ["customer_id", "date"], driver_order())
     return fill_drivers(latest, salary_floor)
