@@ -95,11 +95,16 @@ def advanced_bookmarks(feeds: Mapping[str, DataFrame], bookmarks: DataFrame) ->
 
 
 class Bookmarks:
-    """The bookmark table of a table store."""
+    """The bookmark table of a table store.
+
+    The table holds one row per load process, so it is read once into the
+    driver and kept there until this object changes it.
+    """
 
     def __init__(self, lake: Lake, table: str = "load_watermarks"):
         self.lake = lake
         self.table = table
+        self._values: dict[str, dt.datetime | None] | None = None
 
     def setup(self, processes: Iterable[str] = PROCESSES, start: dt.datetime = EPOCH,
               seed: DataFrame | None = None) -> DataFrame:
@@ -110,19 +115,32 @@ class Bookmarks:
         """
         spark = self.lake.spark
         stored = self.lake.exists(self.table)
-        existing = self.frame() if stored else seed
-        rows = setup_bookmarks(spark, existing, processes, start)
-        if not stored or rows.join(normalize_bookmarks(existing), ["process_name"], "left_anti").take(1):
-            self.lake.overwrite(self.table, rows)
+        if stored:
+            known = self.values()
+            missing = [p for p in processes if p not in known]
+            if missing:
+                rows = setup_bookmarks(spark, self.frame(), missing, start)
+                self._write(rows)
+        else:
+            self._write(setup_bookmarks(spark, seed, processes, start))
         return self.frame()
 
+    def _write(self, rows: DataFrame) -> None:
+        self.lake.overwrite(self.table, rows)
+        self._values = None
+
     def frame(self) -> DataFrame:
         return normalize_bookmarks(self.lake.read(self.table))
 
+    def values(self) -> dict[str, dt.datetime | None]:
+        """All bookmarks, process name to time (a handful of rows, collected once)."""
+        if self._values is None:
+            self._values = {r.process_name: r.watermark_time for r in self.frame().collect()}
+        return self._values
+
     def get(self, process: str) -> dt.datetime | None:
-        """The bookmark value, collected to the driver (a single scalar)."""
-        row = self.frame().where(F.col("process_name") == process).agg(F.max("watermark_time")).first()
-        return row[0]
+        """The process's bookmark, or None when it has no row."""
+        return self.values().get(process)
 
     def advance(self, process: str, newest: dt.datetime) -> None:
         """Move ``process`` to ``newest`` unless it already is there or later."""
@@ -132,4 +150,4 @@ class Bookmarks:
         spark = self.lake.spark
         moved = spark.createDataFrame([(process, newest)], BOOKMARK_SCHEMA)
         rest = self.frame().where(F.col("process_name") != process)
-        self.lake.overwrite(self.table, rest.unionByName(moved))
+        self._write(rest.unionByName(moved))

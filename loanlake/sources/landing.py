@@ -4,7 +4,7 @@ A landing run takes source lines with their lineage (``input_file``,
 ``file_modified``), drops the lines of files already landed (an anti-join on
 the file path against the landing folder itself, so no separate manifest can
 drift from the data) and writes the rest as one new batch.  Batches are
-partitioned by landing day and by batch name and written with dynamic
+partitioned by landing month and by batch name and written with dynamic
 partition overwrite, so a rerun of a failed landing replaces its own partial
 output and never touches earlier batches.
 
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..schemas import FILE_MODIFIED, INPUT_FILE, text_schema
 from .feeds import CSV_OPTIONS
 
-LANDING_DAY = "landing_date"
+LANDING_MONTH = "landing_month"
 LANDING_BATCH = "landing_batch"
 SOURCE_FILE = "source_file"
 SOURCE_MODIFIED = "source_modified"
@@ -83,9 +83,9 @@ def land_new_files(spark: SparkSession, lines: DataFrame, folder: str, columns:
     if newest is None:
         return batch.select(*columns, SOURCE_FILE)
     name = "upto-" + newest.strftime("%Y%m%dT%H%M%S%f")
-    out = batch.withColumn(LANDING_DAY, F.to_date(SOURCE_MODIFIED)).withColumn(LANDING_BATCH, F.lit(name))
+    out = batch.withColumn(LANDING_MONTH, F.trunc(F.to_date(SOURCE_MODIFIED), "month")).withColumn(LANDING_BATCH, F.lit(name))
     writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(LANDING_DAY, LANDING_BATCH))
+              .partitionBy(LANDING_MONTH, LANDING_BATCH))
     if fmt == "csv":
         (writer.options(**CSV_OPTIONS).option("quoteAll", "true")
          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
