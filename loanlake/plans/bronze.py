@@ -118,6 +118,11 @@ class IncrementalLoad:
 
     The steps are separate methods so that a caller (or a test) can stop
     between the write and the bookmark update, as a crash would.
+
+    An append reads the new files once: the batch is written first, and the
+    row count and newest file time come afterwards from the written Parquet
+    partition (one narrow column).  An empty batch is detected by reading a
+    single row, and then nothing is written.
     """
 
     def __init__(self, lake: Lake, bookmarks: Bookmarks, lines: DataFrame, process: str, table: str,
@@ -125,7 +130,6 @@ class IncrementalLoad:
                  upsert_order: list[str] | None = None):
         self.lake = lake
         self.bookmarks = bookmarks
-        self.lines = lines
         self.process = process
         self.table = table
         self.typer = typer
@@ -133,21 +137,27 @@ class IncrementalLoad:
         self.upsert_order = upsert_order
         self.before = bookmarks.get(process)
         self.batch = new_lines(lines, self.before) if self.before is not None else lines
-        stats = self.batch.agg(F.count(F.lit(1)).alias("n"), F.max(FILE_MODIFIED).alias("newest")).first()
-        self.rows = int(stats["n"])
-        self.newest = stats["newest"]
         self.name = batch_name(self.before)
+        self.rows = 0
+        self.newest: dt.datetime | None = None
 
     def write(self) -> None:
         """Write the batch (nothing when there is no new file)."""
-        if not self.rows:
+        if self.batch.isEmpty():
             return
         typed = self.typer(self.batch)
         if self.upsert_keys is None:
             self.lake.append_batch(self.table, typed, self.name)
+            written = self.lake.read_batch(self.table, self.name)
         else:
             target = self.lake.read(self.table) if self.lake.exists(self.table) else None
             self.lake.overwrite(self.table, merge_latest(target, typed, self.upsert_keys, self.upsert_order))
+            # Every key of a newer file takes that file's line, so the new
+            # versions are exactly the rows from files after the bookmark.
+            written = new_lines(self.lake.read(self.table).withColumnRenamed(FILE_TIME, FILE_MODIFIED),
+                                self.before).withColumnRenamed(FILE_MODIFIED, FILE_TIME)
+        stats = written.agg(F.count(F.lit(1)).alias("n"), F.max(FILE_TIME).alias("newest")).first()
+        self.rows, self.newest = int(stats["n"]), stats["newest"]
 
     def commit(self) -> LoadResult:
         """Advance the bookmark to the newest file time read."""

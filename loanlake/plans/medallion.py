@@ -40,7 +40,7 @@ from ..sources.lake import Lake
 from ..sources.landing import land_new_files, read_landing
 from .bookmarks import EPOCH, PROCESSES, Bookmarks
 from .bronze import LoadResult, customer_load, driver_load, loan_load
-from .gold import gold_features, loan_detail
+from .gold import gold_features, loan_detail, null_risk
 from .silver import min_salary, silver_customers, silver_loans, upsert_customers, upsert_drivers
 
 # Published columns of every table the load writes.
@@ -74,7 +74,9 @@ class Medallion:
             land_new_files(self.lake.spark, lines, self.landing_folder(feed), FEED_COLUMNS[feed])
 
     def landed(self, feed: str) -> DataFrame | None:
-        return read_landing(self.lake.spark, self.landing_folder(feed), FEED_COLUMNS[feed])
+        """Landed lines of files newer than the feed's bookmark (recent landing months only)."""
+        after = self.bookmarks.get(FEED_PROCESS[feed])
+        return read_landing(self.lake.spark, self.landing_folder(feed), FEED_COLUMNS[feed], modified_after=after)
 
     def load_bronze(self) -> dict[str, LoadResult]:
         results = {}
@@ -105,11 +107,7 @@ class Medallion:
             return
         loans = lake.read("transactions_sl")
         risk = lake.read("driver_sl").select(*SILVER_DRIVER) if lake.exists("driver_sl") else None
-        if risk is None:
-            from .gold import null_risk
-            detail = null_risk(loans)
-        else:
-            detail = loan_detail(loans, risk)
+        detail = null_risk(loans) if risk is None else loan_detail(loans, risk)
         lake.overwrite("aggLoanTrx", detail)
         lake.overwrite("feature_loan_trx", gold_features(lake.read("aggLoanTrx")))
 

@@ -23,6 +23,8 @@ time, not by the time the copy was made.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +42,14 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
 
 
-def read_landing(spark: SparkSession, folder: str, columns: list[str], fmt: str = "parquet") -> DataFrame | None:
-    """Landed lines (feed columns, input_file, file_modified) of a landing folder, or None if empty."""
+def read_landing(spark: SparkSession, folder: str, columns: list[str], fmt: str = "parquet",
+                 modified_after: dt.datetime | None = None) -> DataFrame | None:
+    """Landed lines (feed columns, input_file, file_modified) of a landing folder, or None if empty.
+
+    ``modified_after`` keeps the lines of files modified strictly later; it
+    also prunes the landing months before it, so an incremental load lists
+    and reads only recent partitions.
+    """
     if not _fs_exists(spark, folder):
         return None
     if fmt == "csv":
@@ -51,6 +59,10 @@ def read_landing(spark: SparkSession, folder: str, columns: list[str], fmt: str
               .option("basePath", folder).csv(folder))
     else:
         df = spark.read.parquet(folder)
+    if modified_after is not None:
+        after = F.lit(modified_after).cast("timestamp")
+        df = df.where((F.col(LANDING_MONTH) >= F.trunc(F.to_date(after), "month"))
+                      & (F.col(SOURCE_MODIFIED).cast("timestamp") > after))
     return df.select(
         *columns,
         F.col(SOURCE_FILE).alias(INPUT_FILE),
