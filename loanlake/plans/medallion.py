@@ -23,6 +23,7 @@ import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..schemas import (
     BRONZE_CUSTOMER,
@@ -31,6 +32,7 @@ from ..schemas import (
     FEED_COLUMNS,
     FEED_PROCESS,
     FEATURES,
+    FILE_MODIFIED,
     LOAN_DETAIL,
     SILVER_CUSTOMER,
     SILVER_DRIVER,
@@ -111,13 +113,27 @@ class Medallion:
         lake.overwrite("aggLoanTrx", detail)
         lake.overwrite("feature_loan_trx", gold_features(lake.read("aggLoanTrx")))
 
+    def up_to_date(self) -> bool:
+        """True when gold was built after the last change to any bronze table."""
+        gold = self.lake.updated_at("feature_loan_trx")
+        if gold is None:
+            return False
+        bronze = [self.lake.updated_at(t) for t in BRONZE_TABLES.values()]
+        return all(b is None or b <= gold for b in bronze)
+
     def run(self, feeds: Mapping[str, DataFrame]) -> dict[str, LoadResult]:
-        """One full run over newly landed files."""
+        """One full run over newly landed files.
+
+        Silver and gold are rebuilt whenever a bronze table changed since gold
+        was last written (including after a run that stopped half-way); a run
+        that finds no new file and finds gold current leaves them as they are.
+        """
         self.bookmarks.setup(PROCESSES, self.start)
         self.land(feeds)
         results = self.load_bronze()
-        self.load_silver()
-        self.load_gold()
+        if any(r.loaded for r in results.values()) or not self.up_to_date():
+            self.load_silver()
+            self.load_gold()
         return results
 
     def table(self, name: str) -> DataFrame:
@@ -125,3 +141,30 @@ class Medallion:
         if name == "load_watermarks":
             return self.bookmarks.frame()
         return self.lake.read(name).select(*TABLE_COLUMNS[name])
+
+
+def landing_days(feeds: Mapping[str, DataFrame]) -> list[dt.date]:
+    """Distinct landing days (dates of file times) over the feeds, in order.
+
+    One value per calendar day of history, so the list stays small whatever
+    the data volume.
+    """
+    days = None
+    for lines in feeds.values():
+        d = lines.select(F.to_date(FILE_MODIFIED).alias("day")).distinct()
+        days = d if days is None else days.union(d)
+    return [r.day for r in days.distinct().orderBy("day").collect()]
+
+
+def replay_by_landing_day(flow: Medallion, feeds: Mapping[str, DataFrame],
+                          days: list[dt.date] | None = None) -> list[dt.date]:
+    """Deliver the feeds one landing day at a time, running the full load after each day.
+
+    Stops once a run finds no new file; returns the days replayed.
+    """
+    days = landing_days(feeds) if days is None else days
+    for day in days:
+        flow.run({f: lines.where(F.to_date(FILE_MODIFIED) <= F.lit(day)) for f, lines in feeds.items()})
+    if any(r.loaded for r in flow.run(feeds).values()):
+        raise RuntimeError("files were left after the last landing day")
+    return days

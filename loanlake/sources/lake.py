@@ -99,6 +99,29 @@ class Lake:
         """True once a complete version (or batch) of the table has been written."""
         return self._current(name) is not None
 
+    def updated_at(self, name: str) -> int | None:
+        """When the table last changed (ms since the epoch), or None if it has no data.
+
+        Taken from files, not folders (object stores keep no folder times):
+        the ``_SUCCESS`` marker of the current version, or the newest data
+        file of an append table's batches.
+        """
+        versions = self._versions(name)
+        if versions:
+            fs, marker = self._fs(f"{self.path(name)}/{versions[-1]}/_SUCCESS")
+            return int(fs.getFileStatus(marker).getModificationTime())
+        fs, p = self._fs(self.path(name))
+        if not fs.exists(p):
+            return None
+        newest = None
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            if f"/{BATCH_COLUMN}=" in st.getPath().toString():
+                t = int(st.getModificationTime())
+                newest = t if newest is None or t > newest else newest
+        return newest
+
     def read(self, name: str) -> DataFrame:
         current = self._current(name)
         if current is None:

@@ -140,3 +140,28 @@ def test_split_deliveries_equal_one_run_and_rerun_changes_nothing(spark):
     risk = {(r.customer_id, r.date): r for r in split.table("driver_sl").collect()}
     assert risk[(2, dt.date(2023, 12, 15))].monthly_salary == 1500
     assert risk[(1, dt.date(2023, 12, 15))].monthly_salary == 2900  # the correction wins
+
+
+def test_replay_by_landing_day_equals_one_run(spark):
+    from loanlake.plans.medallion import landing_days, replay_by_landing_day
+
+    feeds = all_feeds(spark)
+    assert landing_days(feeds) == [D1.date(), D2.date(), D3.date()]
+    one = Medallion(Lake.fresh(spark, "test_replay_one"))
+    one.run(feeds)
+    replayed = Medallion(Lake.fresh(spark, "test_replay"))
+    replay_by_landing_day(replayed, feeds)
+    for name in TABLE_COLUMNS:
+        assert _clean(rows(one.table(name))) == _clean(rows(replayed.table(name))), name
+
+
+def test_rerun_after_a_stop_before_gold_rebuilds_gold(spark):
+    flow = Medallion(Lake.fresh(spark, "test_stop"))
+    flow.run(all_feeds(spark, D1))
+    flow.bookmarks.setup()
+    flow.land(all_feeds(spark))
+    flow.load_bronze()  # the run stops here, before silver and gold
+    flow.run(all_feeds(spark))
+    fresh = Medallion(Lake.fresh(spark, "test_stop_fresh"))
+    fresh.run(all_feeds(spark))
+    assert _clean(rows(flow.table("feature_loan_trx"))) == _clean(rows(fresh.table("feature_loan_trx")))
