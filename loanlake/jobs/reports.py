@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import day_of, dmy_date, month_start
 from ..operators.features import loan_features
+from ..operators.joins import broadcast_if_small
 from ..operators.topk import top_k_per_group
 from ..plans.gold import as_of_loan_detail
 from ..plans.silver import latest_drivers
@@ -157,7 +158,8 @@ def approx_distinct_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("loans"),
         F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("estimate"),
     )
-    small = sketch.where(F.col("estimate") < EXACT_BELOW).select(*keys)
+    sketch = sketch.checkpoint()
+    small = broadcast_if_small(sketch.where(F.col("estimate") < EXACT_BELOW).select(*keys))
     small_loans = loans.join(small, [loans[k].eqNullSafe(small[k]) for k in keys], "left_semi")
     exact = small_loans.groupBy(*keys).agg(F.count_distinct("customer_id").alias("exact"))
     out = sketch.join(exact, [sketch[k].eqNullSafe(exact[k]) for k in keys], "left")

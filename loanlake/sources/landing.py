@@ -28,6 +28,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
 from ..schemas import FILE_MODIFIED, INPUT_FILE, text_schema
 from .feeds import CSV_OPTIONS
 
@@ -83,9 +84,10 @@ def land_new_files(spark: SparkSession, lines: DataFrame, folder: str, columns:
     if landed is not None:
         files = files.join(landed.select(INPUT_FILE).distinct(), INPUT_FILE, "left_anti")
     # Fix the set of new files before writing: once the batch is written the
-    # anti-join above would find nothing new.  checkpoint() stores it in the
-    # session's reliable checkpoint folder and cuts the lineage.
-    files = files.checkpoint()
+    # anti-join above would find nothing new.  The list is checkpointed (and
+    # broadcast when small), so selecting the new files' lines does not
+    # shuffle the lines.
+    files = broadcast_if_small(files)
     newest = files.agg(F.max(FILE_MODIFIED).alias("m")).first()["m"]
     batch = lines.join(files.select(INPUT_FILE), INPUT_FILE, "left_semi").select(
         *columns,

@@ -147,3 +147,24 @@ def test_fold_two_batches_worked_numbers(spark):
     b = spark.createDataFrame([(dt.date(2024, 1, 5), 12, "USD", "ONLINE", "A", 800.0, 0.0, 5.0, 100, 1)], DETAIL)
     got = features_from_state(fold_feature_state(feature_state(a), feature_state(b))).first()
     assert (got.Total_loan_amount, got.Avg_loan_amount) == (1200.0, 400.0)
+
+
+def test_broadcast_only_below_the_size_check(spark):
+    from loanlake.operators.joins import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 1000, 100).withColumnRenamed("id", "k")
+
+    def plan(side):
+        return big.join(side, "k", "left_semi")._jdf.queryExecution().executedPlan().toString()
+
+    # Without Catalyst's own size-based broadcast, only the checked hint can broadcast.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(broadcast_if_small(small, max_rows=10))
+        assert "BroadcastHashJoin" not in plan(broadcast_if_small(small, max_rows=9))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert big.join(broadcast_if_small(small, max_rows=9), "k", "left_semi").count() == 10
