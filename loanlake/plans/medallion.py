@@ -93,9 +93,8 @@ class Medallion:
     def load_silver(self) -> None:
         lake = self.lake
         if lake.exists("customer_bz"):
-            source = silver_customers(lake.read("customer_bz"), keep_file_time=True)
-            nxt = upsert_customers(lake.read("customer_sl"), source) if lake.exists("customer_sl") else source
-            lake.overwrite("customer_sl", nxt)
+            lake.create_or_merge("customer_sl", silver_customers(lake.read("customer_bz"), keep_file_time=True),
+                                 upsert_customers)
         if lake.exists("driver_bz"):
             bronze = lake.read("driver_bz")
             target = lake.read("driver_sl") if lake.exists("driver_sl") else None

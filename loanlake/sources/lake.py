@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,6 +136,11 @@ class Lake:
         number = int(_VERSION.match(versions[-1]).group(1)) + 1 if versions else 1
         df.write.parquet(f"{self.path(name)}/v{number:08d}-{uuid.uuid4().hex[:8]}")
 
+    def create_or_merge(self, name: str, source: DataFrame,
+                        merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Write ``source`` as the table if it does not exist, else ``merge(current, source)``."""
+        self.overwrite(name, merge(self.read(name), source) if self.exists(name) else source)
+
     def append_batch(self, name: str, df: DataFrame, batch: str) -> None:
         """Write ``df`` as load batch ``batch``; rewriting the same batch replaces it."""
         (df.withColumn(BATCH_COLUMN, F.lit(batch))

@@ -165,3 +165,23 @@ def test_rerun_after_a_stop_before_gold_rebuilds_gold(spark):
     fresh = Medallion(Lake.fresh(spark, "test_stop_fresh"))
     fresh.run(all_feeds(spark))
     assert _clean(rows(flow.table("feature_loan_trx"))) == _clean(rows(fresh.table("feature_loan_trx")))
+
+
+def test_audits_and_create_or_merge(spark):
+    from loanlake.operators.merge import upsert
+    from loanlake.plans.audit import preview, rows_per_date, rows_per_file
+
+    lake = Lake.fresh(spark, "test_audit")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    second = spark.createDataFrame([(2, "c"), (3, None)], "k int, v string")
+
+    def merge(target, source):
+        return upsert(target, source, ["k"])
+
+    lake.create_or_merge("t", first, merge)
+    lake.create_or_merge("t", second, merge)
+    assert rows(lake.read("t")) == [(1, "a"), (2, "c"), (3, None)]
+    lines = loan_lines(spark).withColumnRenamed("input_file", "InputFile")
+    assert rows(rows_per_file(lines)) == [("l1.csv", 2), ("l2.csv", 2), ("l3.csv", 2)]
+    assert rows(rows_per_date(lines))[0] == ("01/01/2024", 2)
+    assert [r.InputFile for r in preview(lines, 2).collect()] == ["l1.csv", "l1.csv"]
