@@ -258,3 +258,33 @@ def snapshot_fanout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = F.when(F.col("snapshots") > 0, F.col("loans") * F.col("snapshots")).otherwise(F.col("loans"))
     return out.select("customer_id", "loans", F.col("snapshots").cast("bigint").alias("snapshots"),
                       joined.alias("joined_rows"), (joined - F.col("loans")).alias("extra_rows"))
+
+
+# Health-score band edges: below 60, 60-99, 100-139 and 140 or more (100 is the risk threshold).
+SCORE_BANDS = [(60, "<60"), (100, "60-99"), (140, "100-139")]
+TOP_BAND = ">=140"
+
+
+def score_band(score):
+    """Band label of a health score (NULL stays NULL)."""
+    out = F.when(score.isNull(), F.lit(None).cast("string"))
+    for upper, label in SCORE_BANDS:
+        out = out.when(score < upper, F.lit(label))
+    return out.otherwise(F.lit(TOP_BAND))
+
+
+def risk_band_loan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans per month and health-score band of the snapshot in force at the loan date.
+
+    Built on the as-of join, so each loan counts once; loans with no snapshot
+    at their date form the NULL band.
+    """
+    detail = as_of_loan_risk_join(spark, tables_dir)
+    banded = detail.select(month_start("date").alias("month"), score_band(F.col("health_score")).alias("score_band"),
+                           "loan_amount", "interest_rate", "flag")
+    return banded.groupBy("month", "score_band").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum("loan_amount").alias("total_amount"),
+        F.avg("interest_rate").alias("avg_rate"),
+        F.count(F.when(F.col("flag") == "True", 1)).alias("flagged"),
+    )
