@@ -224,8 +224,8 @@ def medallion_rerun_no_new_files(spark: SparkSession, tables_dir: str) -> DataFr
     flow = Medallion(Lake.fresh(spark, "medallion_rerun"))
     feeds = _feeds(spark, tables_dir)
     flow.run(feeds)
-    # Pin the first run's tables so the comparison sees them, not later versions.
-    first = {name: flow.table(name).checkpoint() for name in TABLE_COLUMNS}
+    # The first run's tables, pinned to the files they have now (nothing is copied).
+    first = {name: flow.table(name, pinned=True) for name in TABLE_COLUMNS}
     results = flow.run(feeds)
     if any(r.loaded for r in results.values()):
         raise RuntimeError("second run read files")

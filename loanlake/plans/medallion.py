@@ -135,11 +135,12 @@ class Medallion:
             self.load_gold()
         return results
 
-    def table(self, name: str) -> DataFrame:
-        """A written table with its published columns."""
+    def table(self, name: str, pinned: bool = False) -> DataFrame:
+        """A written table with its published columns (``pinned``: as it stands now, see ``Lake.pinned``)."""
+        df = self.lake.pinned(name) if pinned else self.lake.read(name)
         if name == "load_watermarks":
-            return self.bookmarks.frame()
-        return self.lake.read(name).select(*TABLE_COLUMNS[name])
+            return df.select("process_name", df["watermark_time"].cast("timestamp").alias("watermark_time"))
+        return df.select(*TABLE_COLUMNS[name])
 
 
 def landing_days(feeds: Mapping[str, DataFrame]) -> list[dt.date]:

@@ -123,6 +123,28 @@ class Lake:
                 newest = t if newest is None or t > newest else newest
         return newest
 
+    def pinned(self, name: str) -> DataFrame:
+        """The table as it stands now, unaffected by later writes.
+
+        A version folder is never changed once complete, so the current one is
+        read by its own path; an append table is read from the data files it
+        has now, so batches added later are not seen.  Nothing is copied.
+        """
+        versions = self._versions(name)
+        if versions:
+            return self.spark.read.parquet(f"{self.path(name)}/{versions[-1]}")
+        fs, p = self._fs(self.path(name))
+        paths = []
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            path = files.next().getPath().toString()
+            if f"/{BATCH_COLUMN}=" in path and not path.rsplit("/", 1)[-1].startswith(("_", ".")):
+                paths.append(path)
+        if not paths:
+            raise FileNotFoundError(f"table {name} has no data under {self.root}")
+        df = self.spark.read.option("basePath", self.path(name)).parquet(*paths)
+        return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
+
     def read(self, name: str) -> DataFrame:
         current = self._current(name)
         if current is None:
