@@ -12,7 +12,6 @@ from ..plans.bookmarks import (
     Bookmarks,
     advanced_bookmarks,
     pending_summary,
-    setup_bookmarks,
 )
 from ..plans.bronze import (
     customer_load,
@@ -24,7 +23,7 @@ from ..plans.bronze import (
     type_loan_lines,
 )
 from ..plans.gold import gold_features, loan_detail
-from ..plans.medallion import TABLE_COLUMNS, Medallion
+from ..plans.medallion import TABLE_COLUMNS, Medallion, replay_by_landing_day
 from ..plans.silver import silver_customers, silver_drivers, silver_loans, upsert_drivers, min_salary
 from ..schemas import (
     BRONZE_CUSTOMER,
@@ -240,18 +239,13 @@ def medallion_rerun_no_new_files(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def backfill_replay_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliver every landed file one landing day at a time, loading after each day."""
+    """Deliver every landed file one landing day at a time, loading after each day.
+
+    Starts from empty tables and bookmarks at the epoch and returns the final
+    loan feature table, which equals one load over all files.  There is one
+    full load per landing day, so the run time grows with the number of days.
+    """
     feeds = _feeds(spark, tables_dir)
     flow = Medallion(Lake.fresh(spark, "backfill"))
-    days = None
-    for lines in feeds.values():
-        d = lines.select(F.to_date(FILE_MODIFIED).alias("day")).distinct()
-        days = d if days is None else days.union(d)
-    # One scalar per landing day: the day list is as long as the history, not the data.
-    for (day,) in days.distinct().orderBy("day").collect():
-        delivered = {f: lines.where(F.to_date(FILE_MODIFIED) <= F.lit(day)) for f, lines in feeds.items()}
-        flow.run(delivered)
-    last = flow.run(feeds)
-    if any(r.loaded for r in last.values()):
-        raise RuntimeError("files left after the last landing day")
+    replay_by_landing_day(flow, feeds)
     return flow.table("feature_loan_trx")

@@ -47,8 +47,3 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
     return (df.groupBy(*[F.col(k) for k in keys])
               .agg(F.min(winner).alias(_WIN))
               .select(*[F.col(f"{_WIN}.{_ROW}.{c}").alias(c) for c in columns]))
-
-
-def as_text(columns: Sequence[str]) -> list[Column]:
-    """Columns compared as text, for value tie-breaks."""
-    return [F.col(c).cast("string") for c in columns]

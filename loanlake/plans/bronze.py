@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 from ..functions.parsing import double_text, int_text
 from ..operators.merge import merge_latest
 from ..schemas import (
-    BRONZE_CUSTOMER,
-    BRONZE_DRIVER,
-    BRONZE_LOAN,
     CUSTOMER_FEED,
     FILE_MODIFIED,
     FILE_TIME,
@@ -80,18 +77,6 @@ def latest_customer_lines(bronze_rows: DataFrame) -> DataFrame:
     return merge_latest(None, bronze_rows, ["customerId"], CUSTOMER_LINE_ORDER)
 
 
-def bronze_table(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """A bronze table's published columns (lineage time dropped)."""
-    return rows.select(*columns)
-
-
-BRONZE_COLUMNS = {
-    "customer_bz": BRONZE_CUSTOMER,
-    "driver_bz": BRONZE_DRIVER,
-    "transactions_bz": BRONZE_LOAN,
-}
-
-
 @dataclass
 class LoadResult:
     """Outcome of one incremental load."""

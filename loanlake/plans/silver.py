@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import dmy_date, full_customer_id, iso_date, short_customer_id
 from ..operators.latest import latest_per_key
 from ..operators.merge import upsert
-from ..schemas import CUSTOMER_FEED, CUSTOMER_RENAMES, FILE_TIME, SILVER_CUSTOMER, SILVER_DRIVER, SILVER_LOAN
+from ..schemas import CUSTOMER_RENAMES, FILE_TIME, SILVER_CUSTOMER, SILVER_DRIVER
 
 # Values that replace missing credit-risk fields.
 DEFAULT_SCORE = 100
@@ -144,10 +144,6 @@ def current_customers(bronze: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("__raw_id", "customerId")
 
 
-def customer_feed_order() -> list[str]:
-    return CUSTOMER_FEED
-
-
 def upsert_drivers(target: DataFrame | None, batch_bronze: DataFrame, salary_floor: Column) -> DataFrame:
     """Next silver credit-risk table after upserting a batch of bronze rows.
 

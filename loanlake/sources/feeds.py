@@ -78,6 +78,23 @@ def read_landed_csv(
     )
 
 
+def read_typed_csv(spark: SparkSession, folder: str, ddl: str, *, recursive: bool = True,
+                   path_glob: str | None = None) -> DataFrame:
+    """Landed CSV read with a declared, typed schema, plus ``InputFile``.
+
+    The schema binds by position whatever the header says; a field that does
+    not parse as its type becomes NULL, a short line is padded with NULLs and
+    extra fields are dropped (Spark's permissive CSV mode).
+    """
+    reader = spark.read.schema(ddl).options(**CSV_OPTIONS).option("enforceSchema", "true")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    if path_glob:
+        reader = reader.option("pathGlobFilter", path_glob)
+    df = reader.csv(folder)
+    return df.select("*", F.col("_metadata.file_path").alias("InputFile"))
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files inferring column types from the data (for exploration only)."""
     return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)

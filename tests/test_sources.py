@@ -84,3 +84,43 @@ def test_jdbc_range_predicates_cover_every_key_once():
 
     for key in keys:
         assert sum(holds(p, key) for p in preds) == 1
+
+
+def _write(folder, name, text, stamp=T1):
+    path = os.path.join(folder, name)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as fh:
+        fh.write(text)
+    os.utime(path, (stamp.timestamp(), stamp.timestamp()))
+    return path
+
+
+def test_typed_csv_binds_by_position_and_nulls_bad_fields(spark, scratch):
+    from loanlake.sources.feeds import read_typed_csv
+
+    folder = f"{scratch}/typed"
+    # Made-up snapshot lines: a header that differs from the schema, a bad int, a short and a long line.
+    _write(folder, "a.txt", "d,id,salary\n2024-01-15,CUS00000000001,2.5\n2024-01-15,CUS00000000002\n"
+                            "2024-01-15,CUS00000000003, 7,extra\n2024-01-15,CUS00000000004,4500\n")
+    got = read_typed_csv(spark, folder, "date string, customerId string, monthly_salary int")
+    assert sorted((r.customerId, r.monthly_salary) for r in got.collect()) == [
+        ("CUS00000000001", None), ("CUS00000000002", None), ("CUS00000000003", None), ("CUS00000000004", 4500)]
+    assert {os.path.basename(r.InputFile) for r in got.collect()} == {"a.txt"}
+
+
+def test_glob_scan_reads_csv_files_in_subfolders_only(spark, scratch):
+    folder = f"{scratch}/glob"
+    _write(folder, "2024/01/loans_1.csv", "x\n1\n")
+    _write(folder, "2024/02/loans_2.csv", "x\n2\n")
+    _write(folder, "2024/02/notes.txt", "x\n3\n")
+    got = read_landed_csv(spark, folder, ["x"], path_glob="*csv")
+    assert sorted(r.x for r in got.collect()) == ["1", "2"]
+
+
+def test_inferred_csv_read_for_exploration(spark, scratch):
+    from loanlake.sources.feeds import read_csv_inferred
+
+    path = _write(f"{scratch}/infer", "a.csv", "n,x,flag\n1,1.5,true\n2,NaN,false\n")
+    got = read_csv_inferred(spark, path)
+    assert [(f.name, f.dataType.simpleString()) for f in got.schema.fields] == [
+        ("n", "int"), ("x", "double"), ("flag", "boolean")]
