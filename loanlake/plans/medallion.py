@@ -43,7 +43,7 @@ from ..sources.landing import land_new_files, read_landing
 from .bookmarks import EPOCH, PROCESSES, Bookmarks
 from .bronze import LoadResult, customer_load, driver_load, loan_load
 from .gold import gold_features, loan_detail, null_risk
-from .silver import min_salary, silver_customers, silver_loans, upsert_customers, upsert_drivers
+from .silver import silver_customers, silver_loans, upsert_customers, upsert_drivers_by_month
 
 # Published columns of every table the load writes.
 TABLE_COLUMNS = {
@@ -90,15 +90,20 @@ class Medallion:
             results[feed] = make(self.lake, self.bookmarks, lines, FEED_PROCESS[feed], BRONZE_TABLES[feed]).run()
         return results
 
-    def load_silver(self) -> None:
+    def load_silver(self, results: Mapping[str, LoadResult] | None = None, drivers_current: bool = False) -> None:
+        """Silver from bronze.  ``drivers_current``: driver_sl had every bronze batch before this run."""
         lake = self.lake
+        results = results or {}
         if lake.exists("customer_bz"):
             lake.create_or_merge("customer_sl", silver_customers(lake.read("customer_bz"), keep_file_time=True),
                                  upsert_customers)
         if lake.exists("driver_bz"):
-            bronze = lake.read("driver_bz")
-            target = lake.read("driver_sl") if lake.exists("driver_sl") else None
-            lake.overwrite("driver_sl", upsert_drivers(target, bronze, min_salary(bronze)))
+            loaded = results.get("driver_feed")
+            if not drivers_current:
+                upsert_drivers_by_month(lake, "driver_sl", lake.read("driver_bz"), None)
+            elif loaded is not None and loaded.loaded:
+                upsert_drivers_by_month(lake, "driver_sl", lake.read("driver_bz"),
+                                        lake.read_batch("driver_bz", loaded.batch))
         if lake.exists("transactions_bz"):
             lake.overwrite("transactions_sl", silver_loans(lake.read("transactions_bz")))
 
@@ -129,12 +134,19 @@ class Medallion:
         """
         self.bookmarks.setup(PROCESSES, self.start)
         self.land(feeds)
+        drivers_current = self.silver_drivers_current()
         results = self.load_bronze()
         if any(r.loaded for r in results.values()) or not self.up_to_date():
-            self.load_silver()
+            self.load_silver(results, drivers_current)
             self.load_gold()
         return results
 
+    def silver_drivers_current(self) -> bool:
+        """True when driver_sl was written after the last change to driver_bz."""
+        silver = self.lake.updated_at("driver_sl")
+        bronze = self.lake.updated_at("driver_bz")
+        return silver is not None and (bronze is None or bronze <= silver)
+
     def table(self, name: str, pinned: bool = False) -> DataFrame:
         """A written table with its published columns (``pinned``: as it stands now, see ``Lake.pinned``)."""
         df = self.lake.pinned(name) if pinned else self.lake.read(name)

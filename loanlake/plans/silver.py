@@ -165,3 +165,38 @@ def upsert_drivers(target: DataFrame | None, batch_bronze: DataFrame, salary_flo
         batch = restored.unionByName(batch)
     latest = latest_per_key(batch, ["customer_id", "date"], driver_order())
     return fill_drivers(latest, salary_floor)
+
+
+SNAPSHOT_MONTH = "snapshot_month"
+SALARY_FLOOR = "salary_floor"
+
+
+def upsert_drivers_by_month(lake, table: str, bronze: DataFrame, batch: DataFrame | None) -> None:
+    """Upsert credit-risk rows into a silver table partitioned by snapshot month.
+
+    ``bronze`` is every bronze credit-risk row (for the salary minimum) and
+    ``batch`` the bronze rows to apply (None: rebuild from all of ``bronze``).
+    Only the months the batch touches are rewritten.  Every row stores the
+    minimum it was imputed with (``salary_floor``); when the minimum over all
+    bronze rows changes, every month is rewritten so imputed salaries follow
+    it.  The set of months in a batch is collected to the driver: it is
+    bounded by the calendar, not by the data.
+    """
+    floor_value = bronze.agg(F.min("monthly_salary").alias("m")).first()["m"]
+    floor = F.lit(floor_value).cast("int")
+    stored = lake.read(table) if lake.exists(table) else None
+    stored_floor = stored.select(SALARY_FLOOR).first() if stored is not None else None
+    rebuild = batch is None or stored is None or stored_floor[0] != floor_value
+    source = bronze if batch is None else batch
+    if rebuild:
+        target = None if batch is None or stored is None else stored.drop(SNAPSHOT_MONTH, SALARY_FLOOR)
+    else:
+        months = [r[0] for r in typed_drivers(source).select(F.trunc("date", "month")).distinct().collect()]
+        month = F.col(SNAPSHOT_MONTH)
+        touched = month.isin([m for m in months if m is not None])
+        if None in months:
+            touched = touched | month.isNull()
+        target = stored.where(touched).drop(SNAPSHOT_MONTH, SALARY_FLOOR)
+    rows = upsert_drivers(target, source, floor)
+    lake.write_partitions(table, rows.withColumn(SALARY_FLOOR, floor)
+                                     .withColumn(SNAPSHOT_MONTH, F.trunc("date", "month")), SNAPSHOT_MONTH)

@@ -18,6 +18,9 @@ ways:
   partition overwrite.  A retry of the same batch replaces its own partial
   output, so a job that dies between the write and its bookmark update can
   simply run again without duplicating rows.
+* ``write_partitions`` replaces only the partitions (e.g. snapshot months)
+  present in the DataFrame, so an upsert that touches one month rewrites one
+  month, not the table.
 """
 
 from __future__ import annotations
@@ -92,10 +95,26 @@ class Lake:
         versions = self._versions(name)
         if versions:
             return f"{self.path(name)}/{versions[-1]}"
-        if any(c.startswith(f"{BATCH_COLUMN}=") for c in self._children(self.path(name))):
+        if any("=" in c for c in self._children(self.path(name))):
             return self.path(name)
         return None
 
+    def _data_files(self, name: str) -> list:
+        """File statuses of a partitioned table's data files."""
+        fs, p = self._fs(self.path(name))
+        if not fs.exists(p):
+            return []
+        root = fs.makeQualified(p).toString().rstrip("/")
+        out = []
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            path = st.getPath().toString()
+            relative = path[len(root):] if path.startswith(root) else path
+            if "=" in relative and not relative.rsplit("/", 1)[-1].startswith(("_", ".")):
+                out.append(st)
+        return out
+
     def exists(self, name: str) -> bool:
         """True once a complete version (or batch) of the table has been written."""
         return self._current(name) is not None
@@ -111,17 +130,8 @@ class Lake:
         if versions:
             fs, marker = self._fs(f"{self.path(name)}/{versions[-1]}/_SUCCESS")
             return int(fs.getFileStatus(marker).getModificationTime())
-        fs, p = self._fs(self.path(name))
-        if not fs.exists(p):
-            return None
-        newest = None
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            st = files.next()
-            if f"/{BATCH_COLUMN}=" in st.getPath().toString():
-                t = int(st.getModificationTime())
-                newest = t if newest is None or t > newest else newest
-        return newest
+        times = [int(st.getModificationTime()) for st in self._data_files(name)]
+        return max(times) if times else None
 
     def pinned(self, name: str) -> DataFrame:
         """The table as it stands now, unaffected by later writes.
@@ -133,13 +143,7 @@ class Lake:
         versions = self._versions(name)
         if versions:
             return self.spark.read.parquet(f"{self.path(name)}/{versions[-1]}")
-        fs, p = self._fs(self.path(name))
-        paths = []
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            path = files.next().getPath().toString()
-            if f"/{BATCH_COLUMN}=" in path and not path.rsplit("/", 1)[-1].startswith(("_", ".")):
-                paths.append(path)
+        paths = [st.getPath().toString() for st in self._data_files(name)]
         if not paths:
             raise FileNotFoundError(f"table {name} has no data under {self.root}")
         df = self.spark.read.option("basePath", self.path(name)).parquet(*paths)
@@ -171,6 +175,13 @@ class Lake:
            .partitionBy(BATCH_COLUMN)
            .parquet(self.path(name)))
 
+    def write_partitions(self, name: str, df: DataFrame, column: str) -> None:
+        """Replace the partitions of ``column`` that ``df`` holds; other partitions stay."""
+        (df.write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(column)
+           .parquet(self.path(name)))
+
     def read_batch(self, name: str, batch: str) -> DataFrame:
         df = self.spark.read.parquet(self.path(name))
         return df.where(F.col(BATCH_COLUMN) == batch).drop(BATCH_COLUMN)
