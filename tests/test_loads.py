@@ -185,3 +185,37 @@ def test_audits_and_create_or_merge(spark):
     assert rows(rows_per_file(lines)) == [("l1.csv", 2), ("l2.csv", 2), ("l3.csv", 2)]
     assert rows(rows_per_date(lines))[0] == ("01/01/2024", 2)
     assert [r.InputFile for r in preview(lines, 2).collect()] == ["l1.csv", "l1.csv"]
+
+
+def test_driver_upsert_rewrites_only_touched_months(spark):
+    import glob as _glob
+
+    from loanlake.plans.bronze import type_driver_lines
+    from loanlake.plans.silver import upsert_drivers_by_month
+
+    lake = Lake.fresh(spark, "test_months")
+
+    def month_files(month):
+        folder = lake.path("driver_sl").split(":", 1)[-1]
+        return sorted(_glob.glob(f"{folder}/snapshot_month={month}/*.parquet"))
+
+    def lines(rows):
+        return type_driver_lines(spark.createDataFrame(rows, DRIVER_SCHEMA))
+
+    first = lines([("2024-01-15", "CUS00000000001", "3000", "99", "1.00", "A", "d1.txt", D1),
+                   ("2024-02-15", "CUS00000000001", None, "99", "1.00", "A", "d1.txt", D1)])
+    upsert_drivers_by_month(lake, "driver_sl", first, None)
+    january = month_files("2024-01-01")
+    second = lines([("2024-02-15", "CUS00000000001", "3500", "98", "2.00", "A", "d2.txt", D2)])
+    upsert_drivers_by_month(lake, "driver_sl", first.unionByName(second), second)
+    assert month_files("2024-01-01") == january  # January untouched
+    feb = lake.read("driver_sl").where(F.col("date") == dt.date(2024, 2, 15)).first()
+    assert feb.monthly_salary == 3500 and feb.InputFile == "d2.txt"
+    # A lower salary elsewhere changes the minimum: every month is rewritten.
+    third = lines([("2024-01-15", "CUS00000000002", None, None, None, None, "d3.txt", D3),
+                   ("2024-03-15", "CUS00000000003", "1000", "120", "0", "B", "d3.txt", D3)])
+    everything = first.unionByName(second).unionByName(third)
+    upsert_drivers_by_month(lake, "driver_sl", everything, third)
+    assert month_files("2024-01-01") != january
+    got = {(r.customer_id, r.date): r.monthly_salary for r in lake.read("driver_sl").collect()}
+    assert got[(2, dt.date(2024, 1, 15))] == 1000 and got[(1, dt.date(2024, 1, 15))] == 3000
