@@ -84,17 +84,25 @@ class Lake:
         return f"{self.root}/{name}"
 
     def _versions(self, name: str) -> list[str]:
-        done = []
+        """Version folders of a table, oldest first (complete or not)."""
+        found = []
         for child in self._children(self.path(name)):
             m = _VERSION.match(child)
-            if m and self._exists(f"{self.path(name)}/{child}/_SUCCESS"):
-                done.append((int(m.group(1)), child))
-        return [c for _, c in sorted(done)]
+            if m:
+                found.append((int(m.group(1)), child))
+        return [c for _, c in sorted(found)]
+
+    def _latest_version(self, name: str) -> str | None:
+        """The newest complete version folder: walk back from the newest to the first with a marker."""
+        for child in reversed(self._versions(name)):
+            if self._exists(f"{self.path(name)}/{child}/_SUCCESS"):
+                return child
+        return None
 
     def _current(self, name: str) -> str | None:
-        versions = self._versions(name)
-        if versions:
-            return f"{self.path(name)}/{versions[-1]}"
+        latest = self._latest_version(name)
+        if latest:
+            return f"{self.path(name)}/{latest}"
         if any("=" in c for c in self._children(self.path(name))):
             return self.path(name)
         return None
@@ -126,9 +134,9 @@ class Lake:
         the ``_SUCCESS`` marker of the current version, or the newest data
         file of an append table's batches.
         """
-        versions = self._versions(name)
-        if versions:
-            fs, marker = self._fs(f"{self.path(name)}/{versions[-1]}/_SUCCESS")
+        latest = self._latest_version(name)
+        if latest:
+            fs, marker = self._fs(f"{self.path(name)}/{latest}/_SUCCESS")
             return int(fs.getFileStatus(marker).getModificationTime())
         times = [int(st.getModificationTime()) for st in self._data_files(name)]
         return max(times) if times else None
@@ -140,9 +148,9 @@ class Lake:
         read by its own path; an append table is read from the data files it
         has now, so batches added later are not seen.  Nothing is copied.
         """
-        versions = self._versions(name)
-        if versions:
-            return self.spark.read.parquet(f"{self.path(name)}/{versions[-1]}")
+        latest = self._latest_version(name)
+        if latest:
+            return self.spark.read.parquet(f"{self.path(name)}/{latest}")
         paths = [st.getPath().toString() for st in self._data_files(name)]
         if not paths:
             raise FileNotFoundError(f"table {name} has no data under {self.root}")
