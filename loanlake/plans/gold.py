@@ -9,8 +9,9 @@ instead and never multiplies loans.
 The join is an equi-join on customer_id with no forced broadcast: the
 credit-risk side grows with customers, so Catalyst picks a broadcast only
 when table statistics put it under the broadcast threshold, and a sort-merge
-join otherwise, where adaptive execution splits the hot customer's skewed
-partition.
+join otherwise.  Customers with more loans than one task should take are
+split explicitly (``operators.skew.split_hot_join``): their loans are spread
+over several salts and their few risk rows copied to each.
 """
 
 from __future__ import annotations
@@ -20,16 +21,18 @@ from pyspark.sql import functions as F
 
 from ..operators.asof import asof_join
 from ..operators.features import loan_features
+from ..operators.skew import ROWS_PER_TASK, split_hot_join
 from ..schemas import LOAN_DETAIL, RISK_COLUMNS
 
 LOAN_COLUMNS = ["date", "customer_id", "payment_period", "loan_amount", "currency_type", "evaluation_channel",
                 "interest_rate"]
 
 
-def loan_detail(loans: DataFrame, risk: DataFrame) -> DataFrame:
+def loan_detail(loans: DataFrame, risk: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every loan with every risk row of its customer; no match gives NULL risk columns."""
     r = risk.select("customer_id", *RISK_COLUMNS)
-    return loans.select(*LOAN_COLUMNS).join(r, "customer_id", "left").select(*LOAN_DETAIL)
+    joined = split_hot_join(loans.select(*LOAN_COLUMNS), r, "customer_id", "left", rows_per_task)
+    return joined.select(*LOAN_DETAIL)
 
 
 def as_of_loan_detail(loans: DataFrame, risk: DataFrame) -> DataFrame:

@@ -168,3 +168,19 @@ def test_broadcast_only_below_the_size_check(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert big.join(broadcast_if_small(small, max_rows=9), "k", "left_semi").count() == 10
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_split_hot_join_equals_plain_join(spark, how):
+    from loanlake.operators.skew import split_hot_join
+
+    rnd = random.Random(5)
+    # Customer 7 is hot; NULL keys and keys with no risk rows included.
+    loans = [(rnd.choice([7] * 8 + [1, 2, 3, None]), i, rnd.choice(["x", "y"])) for i in range(400)]
+    loans += [(7, 1000, "x")] * 5  # identical lines land on the same salt
+    risk = [(7, "a"), (7, "b"), (1, "c"), (9, "d"), (None, "e")]
+    ldf = spark.createDataFrame(loans, "customer_id int, loan int, tag string")
+    rdf = spark.createDataFrame(risk, "customer_id int, snap string")
+    got = split_hot_join(ldf, rdf, "customer_id", how, rows_per_task=20)
+    plain = ldf.join(rdf, "customer_id", how)
+    assert rows(got) == rows(plain.select(*got.columns))
