@@ -11,7 +11,8 @@ window over the right side only, which holds a handful of snapshots per key),
 and the interval is exploded into the calendar months it covers.  The join is
 then an equi-join on (key, month) plus a range check, so a hot key's loans
 spread over one join key per month, each meeting only the one or two
-intervals that touch that month.  Intervals of a key are disjoint, so a left
+intervals that touch that month; a (key, month) that is still too large is
+salted as in ``operators.skew``.  Intervals of a key are disjoint, so a left
 row matches at most once: the output has exactly one row per left row.
 """
 
@@ -22,7 +23,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .skew import ROWS_PER_TASK, salt_hot_keys
+
 _BUCKET = "__bucket"
+_SALT = "__asof_salt"
 _FROM = "__valid_from"
 _TO = "__valid_to"
 
@@ -36,18 +40,21 @@ def asof_join(
     right_columns: Sequence[str],
     *,
     right_time_alias: str | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Left outer as-of join on ``key`` where ``right_time <= left_time``.
 
     Right rows must be unique per (key, right_time).  Returns the left columns
     followed by ``right_columns`` (and ``right_time`` as ``right_time_alias``
-    when given).
+    when given).  A (key, month) with more than ``rows_per_task`` left rows
+    is spread over several tasks (``operators.skew``), its one or two
+    intervals copied to each.
     """
     horizon = left.agg(F.max(F.col(left_time)).alias("h")).scalar()
     r = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
     w = Window.partitionBy(key).orderBy(right_time)
     r = r.select(
-        F.col(key).alias("__rkey"),
+        F.col(key),
         F.col(right_time).alias(_FROM),
         F.lead(F.col(right_time)).over(w).alias(_TO),
         *[F.col(c).alias(f"__r_{c}") for c in right_columns],
@@ -59,9 +66,14 @@ def asof_join(
                              F.expr("INTERVAL 1 MONTH"))),
     )
     lb = left.withColumn(_BUCKET, F.trunc(F.col(left_time), "month"))
+    if not left.isStreaming:
+        lb, r = salt_hot_keys(lb, r, [key, _BUCKET], rows_per_task, salt=_SALT)
+    else:
+        lb, r = lb.withColumn(_SALT, F.lit(0)), r.withColumn(_SALT, F.lit(0))
     cond = (
-        (lb[key] == r["__rkey"])
+        (lb[key] == r[key])
         & (lb[_BUCKET] == r[_BUCKET])
+        & (lb[_SALT] == r[_SALT])
         & (lb[left_time] >= r[_FROM])
         & (r[_TO].isNull() | (lb[left_time] < r[_TO]))
     )

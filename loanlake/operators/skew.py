@@ -22,6 +22,8 @@ inner and left outer joins keep their meaning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +35,34 @@ _SALT = "__salt"
 ROWS_PER_TASK = 2_000_000
 
 
-def hot_keys(large: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Keys with more than ``rows_per_task`` rows and the number of salts each needs."""
-    counts = large.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+def hot_keys(large: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Key values with more than ``rows_per_task`` rows and the number of salts each needs."""
+    present = large
+    for k in keys:
+        present = present.where(F.col(k).isNotNull())
+    counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     hot = counts.where(F.col("__n") > rows_per_task).select(
-        key, F.ceil(F.col("__n") / F.lit(rows_per_task)).cast("int").alias(_SALTS))
+        *keys, F.ceil(F.col("__n") / F.lit(rows_per_task)).cast("int").alias(_SALTS))
     return broadcast_if_small(hot)
 
 
+def salt_hot_keys(large: DataFrame, small: DataFrame, keys: Sequence[str],
+                  rows_per_task: int = ROWS_PER_TASK, salt: str = _SALT) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``salt`` column: hot keys' large rows spread, their small rows copied per salt.
+
+    Joining on ``keys`` plus ``salt`` then meets every large row with exactly
+    the small rows of its key, once.
+    """
+    hot = hot_keys(large, keys, rows_per_task)
+    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    salted_large = large.join(hot, list(keys), "left").withColumn(
+        salt, F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_SALTS))).cast("int")
+    ).drop(_SALTS)
+    copies = F.when(F.col(_SALTS).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(_SALTS) - 1))
+    salted_small = small.join(hot, list(keys), "left").withColumn(salt, F.explode(copies)).drop(_SALTS)
+    return salted_large, salted_small
+
+
 def split_hot_join(large: DataFrame, small: DataFrame, key: str, how: str = "left",
                    rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``large.join(small, key, how)`` with hot keys of ``large`` spread over several tasks.
@@ -54,13 +76,7 @@ def split_hot_join(large: DataFrame, small: DataFrame, key: str, how: str = "lef
         # A micro-batch is bounded by the trigger size, and a stream cannot be
         # counted ahead of its own execution: join it directly.
         return large.join(small, key, how)
-    hot = hot_keys(large, key, rows_per_task)
-    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
-    salted_large = large.join(hot, key, "left").withColumn(
-        _SALT, F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_SALTS))).cast("int")
-    ).drop(_SALTS)
-    copies = F.when(F.col(_SALTS).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(_SALTS) - 1))
-    salted_small = small.join(hot, key, "left").withColumn(_SALT, F.explode(copies)).drop(_SALTS)
+    salted_large, salted_small = salt_hot_keys(large, small, [key], rows_per_task)
     joined = salted_large.join(salted_small, [key, _SALT], how).drop(_SALT)
     others = [c for c in large.columns if c != key] + [c for c in small.columns if c != key]
     return joined.select(key, *others)

@@ -97,7 +97,8 @@ def test_asof_join_matches_brute_force(spark, seed):
     loans += [(1, base + dt.timedelta(days=rnd.randrange(0, 700)), 1000 + i) for i in range(200)]
     ldf = spark.createDataFrame(loans, "customer_id int, date date, loan_id int")
     sdf = spark.createDataFrame(snaps, "customer_id int, date date, score int")
-    got = asof_join(ldf, sdf, "customer_id", "date", "date", ["score"], right_time_alias="risk_date")
+    got = asof_join(ldf, sdf, "customer_id", "date", "date", ["score"], right_time_alias="risk_date",
+                    rows_per_task=5)
     assert got.count() == len(loans)
     assert rows(got) == sorted(_brute_asof(loans, snaps), key=lambda t: [(v is not None, str(v)) for v in t])
 
