@@ -67,16 +67,18 @@ def split_hot_join(large: DataFrame, small: DataFrame, key: str, how: str = "lef
                    rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``large.join(small, key, how)`` with hot keys of ``large`` spread over several tasks.
 
-    ``how`` is "inner" or "left"; the result has the columns of the plain
-    equi-join on ``key`` (the key once, then the other columns of each side).
+    ``how`` is "inner", "left", "left_semi" or "left_anti"; the result has the
+    columns of the plain equi-join on ``key``.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("split_hot_join supports inner and left joins")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError("split_hot_join supports inner, left, left_semi and left_anti joins")
     if large.isStreaming:
         # A micro-batch is bounded by the trigger size, and a stream cannot be
         # counted ahead of its own execution: join it directly.
         return large.join(small, key, how)
     salted_large, salted_small = salt_hot_keys(large, small, [key], rows_per_task)
     joined = salted_large.join(salted_small, [key, _SALT], how).drop(_SALT)
+    if how in ("left_semi", "left_anti"):
+        return joined.select(*large.columns)
     others = [c for c in large.columns if c != key] + [c for c in small.columns if c != key]
     return joined.select(key, *others)

@@ -171,7 +171,7 @@ def test_broadcast_only_below_the_size_check(spark):
     assert big.join(broadcast_if_small(small, max_rows=9), "k", "left_semi").count() == 10
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_split_hot_join_equals_plain_join(spark, how):
     from loanlake.operators.skew import split_hot_join
 
