@@ -20,7 +20,7 @@ delivering the files over several runs gives the same final tables as one.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,7 @@ from ..schemas import (
     SILVER_DRIVER,
     SILVER_LOAN,
 )
+from ..sources.feeds import new_lines
 from ..sources.lake import Lake
 from ..sources.landing import land_new_files, read_landing
 from .bookmarks import EPOCH, PROCESSES, Bookmarks
@@ -59,6 +60,9 @@ TABLE_COLUMNS = {
 }
 BRONZE_TABLES = {"customer_feed": "customer_bz", "driver_feed": "driver_bz", "loan_feed": "transactions_bz"}
 
+# A feed: landed lines, or a reader of the lines of files modified after a bookmark (None: all).
+Feed = DataFrame | Callable[[dt.datetime | None], DataFrame]
+
 
 class Medallion:
     """The lending load over one table store."""
@@ -71,20 +75,34 @@ class Medallion:
     def landing_folder(self, feed: str) -> str:
         return f"{self.lake.root}/landing/{feed}"
 
-    def land(self, feeds: Mapping[str, DataFrame]) -> None:
-        for feed, lines in feeds.items():
+    def land(self, feeds: Mapping[str, Feed]) -> None:
+        for feed, source in feeds.items():
+            lines = source(None) if callable(source) else source
             land_new_files(self.lake.spark, lines, self.landing_folder(feed), FEED_COLUMNS[feed])
 
-    def landed(self, feed: str) -> DataFrame | None:
-        """Landed lines of files newer than the feed's bookmark (recent landing months only)."""
-        after = self.bookmarks.get(FEED_PROCESS[feed])
-        return read_landing(self.lake.spark, self.landing_folder(feed), FEED_COLUMNS[feed], modified_after=after)
+    def landed(self, feed: str, sources: Mapping[str, Feed] | None = None) -> DataFrame | None:
+        """Lines of files newer than the feed's bookmark.
 
-    def load_bronze(self) -> dict[str, LoadResult]:
+        From the landing zone (recent landing months only), or, when the feeds
+        already sit where they land, straight from ``sources``: a reader
+        called with the bookmark (so a file folder is pruned while listing,
+        e.g. ``read_landed_csv(..., modified_after=bookmark)``) or a DataFrame
+        of landed lines.
+        """
+        after = self.bookmarks.get(FEED_PROCESS[feed])
+        if sources is None:
+            return read_landing(self.lake.spark, self.landing_folder(feed), FEED_COLUMNS[feed],
+                                modified_after=after)
+        if feed not in sources:
+            return None
+        source = sources[feed]
+        return source(after) if callable(source) else new_lines(source, after)
+
+    def load_bronze(self, sources: Mapping[str, Feed] | None = None) -> dict[str, LoadResult]:
         results = {}
         makers = {"customer_feed": customer_load, "driver_feed": driver_load, "loan_feed": loan_load}
         for feed, make in makers.items():
-            lines = self.landed(feed)
+            lines = self.landed(feed, sources)
             if lines is None:
                 continue
             results[feed] = make(self.lake, self.bookmarks, lines, FEED_PROCESS[feed], BRONZE_TABLES[feed]).run()
@@ -125,17 +143,20 @@ class Medallion:
         bronze = [self.lake.updated_at(t) for t in BRONZE_TABLES.values()]
         return all(b is None or b <= gold for b in bronze)
 
-    def run(self, feeds: Mapping[str, DataFrame]) -> dict[str, LoadResult]:
+    def run(self, feeds: Mapping[str, Feed], land: bool = True) -> dict[str, LoadResult]:
         """One full run over newly landed files.
 
-        Silver and gold are rebuilt whenever a bronze table changed since gold
-        was last written (including after a run that stopped half-way); a run
-        that finds no new file and finds gold current leaves them as they are.
+        ``land`` copies the feeds' new files into the landing zone first;
+        without it the feeds are read where they are.  Silver and gold are
+        rebuilt whenever a bronze table changed since gold was last written
+        (including after a run that stopped half-way); a run that finds no
+        new file and finds gold current leaves them as they are.
         """
         self.bookmarks.setup(PROCESSES, self.start)
-        self.land(feeds)
+        if land:
+            self.land(feeds)
         drivers_current = self.silver_drivers_current()
-        results = self.load_bronze()
+        results = self.load_bronze(None if land else feeds)
         if any(r.loaded for r in results.values()) or not self.up_to_date():
             self.load_silver(results, drivers_current)
             self.load_gold()

@@ -219,3 +219,39 @@ def test_driver_upsert_rewrites_only_touched_months(spark):
     assert month_files("2024-01-01") != january
     got = {(r.customer_id, r.date): r.monthly_salary for r in lake.read("driver_sl").collect()}
     assert got[(2, dt.date(2024, 1, 15))] == 1000 and got[(1, dt.date(2024, 1, 15))] == 3000
+
+
+def test_csv_folders_loaded_in_place_with_file_pruning(spark, scratch):
+    import os
+
+    from loanlake.schemas import FEED_COLUMNS
+    from loanlake.sources.feeds import read_landed_csv
+
+    def land(feed, name, header, lines, stamp):
+        folder = os.path.join(scratch, feed)
+        os.makedirs(folder, exist_ok=True)
+        path = os.path.join(folder, name)
+        with open(path, "w") as fh:
+            fh.write(",".join(header) + "\n" + "".join(line + "\n" for line in lines))
+        os.utime(path, (stamp.timestamp(), stamp.timestamp()))
+
+    # Made-up landed files: one customer extract, one snapshot file, two loan files on two days.
+    land("customer_feed", "c1.txt", FEED_COLUMNS["customer_feed"],
+         ['CUS00000000001,Ann,Lee,0555,a@b.com,F,"1 Main St, A",True'], D1)
+    land("driver_feed", "d1.txt", FEED_COLUMNS["driver_feed"], ["2023-12-15,CUS00000000001,3000,99,1.50,A"], D1)
+    land("loan_feed", "l1.csv", FEED_COLUMNS["loan_feed"], ["01/01/2024,CUS00000000001,12,100.00,USD,ONLINE,5.00"], D1)
+
+    def reader(name):
+        return lambda after: read_landed_csv(spark, os.path.join(scratch, name), FEED_COLUMNS[name],
+                                             modified_after=after)
+
+    feeds = {name: reader(name) for name in FEED_COLUMNS}
+    flow = Medallion(Lake.fresh(spark, "test_in_place"))
+    first = flow.run(feeds, land=False)
+    assert first["loan_feed"].rows_read == 1
+    land("loan_feed", "l2.csv", FEED_COLUMNS["loan_feed"], ["02/01/2024,CUS00000000001,12,50.00,USD,ONLINE,4.00"], D2)
+    second = flow.run(feeds, land=False)
+    assert second["loan_feed"].rows_read == 1 and not second["driver_feed"].loaded
+    features = flow.table("feature_loan_trx").collect()
+    assert sorted(r.Total_loan_amount for r in features) == [50.0, 100.0]
+    assert {r.category for r in features} == {"A"}
