@@ -87,13 +87,18 @@ def watermark_advance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- bronze -------------------------------------------------------------------
 
+def _nothing(typed: DataFrame, columns: list[str]) -> DataFrame:
+    """An empty result with the table's columns and types (no new file was found)."""
+    return typed.select(*columns).where(F.lit(False))
+
+
 def bronze_loan_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append new loan files to transactions_bz and advance the bookmark; returns the batch."""
     lake, marks = _store_with_bookmarks(spark, tables_dir, "bronze_loan_load")
-    load = loan_load(lake, marks, inputs.loan_lines(spark, tables_dir), LOAN_PROCESS)
-    result = load.run()
+    lines = inputs.loan_lines(spark, tables_dir)
+    result = loan_load(lake, marks, lines, LOAN_PROCESS).run()
     if not result.loaded:
-        return spark.createDataFrame([], type_loan_lines(inputs.loan_lines(spark, tables_dir)).schema).select(*BRONZE_LOAN)
+        return _nothing(type_loan_lines(lines), BRONZE_LOAN)
     return lake.read_batch("transactions_bz", result.batch).select(*BRONZE_LOAN)
 
 
@@ -103,7 +108,7 @@ def bronze_driver_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = inputs.driver_lines(spark, tables_dir)
     result = driver_load(lake, marks, lines, DRIVER_PROCESS).run()
     if not result.loaded:
-        return spark.createDataFrame([], type_driver_lines(lines).schema).select(*BRONZE_DRIVER)
+        return _nothing(type_driver_lines(lines), BRONZE_DRIVER)
     return lake.read_batch("driver_bz", result.batch).select(*BRONZE_DRIVER)
 
 
@@ -113,7 +118,7 @@ def bronze_customer_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = inputs.customer_lines(spark, tables_dir)
     result = customer_load(lake, marks, lines, CUSTOMER_PROCESS).run()
     if not result.loaded:
-        return spark.createDataFrame([], type_customer_lines(lines).schema).select(*BRONZE_CUSTOMER)
+        return _nothing(type_customer_lines(lines), BRONZE_CUSTOMER)
     return lake.read("customer_bz").select(*BRONZE_CUSTOMER)
 
 
@@ -125,7 +130,7 @@ def bronze_load_retry_after_failure(spark: SparkSession, tables_dir: str) -> Dat
     first.write()  # the job stops here, before its bookmark moves
     loan_load(lake, marks, lines, LOAN_PROCESS).run()
     if not lake.exists("transactions_bz"):
-        return spark.createDataFrame([], type_loan_lines(lines).schema).select(*BRONZE_LOAN)
+        return _nothing(type_loan_lines(lines), BRONZE_LOAN)
     return lake.read("transactions_bz").select(*BRONZE_LOAN)
 
 

@@ -97,7 +97,8 @@ def land_new_files(spark: SparkSession, lines: DataFrame, folder: str, columns:
     if newest is None:
         return batch.select(*columns, SOURCE_FILE)
     name = "upto-" + newest.strftime("%Y%m%dT%H%M%S%f")
-    out = batch.withColumn(LANDING_MONTH, F.trunc(F.to_date(SOURCE_MODIFIED), "month")).withColumn(LANDING_BATCH, F.lit(name))
+    out = (batch.withColumn(LANDING_MONTH, F.trunc(F.to_date(SOURCE_MODIFIED), "month"))
+                .withColumn(LANDING_BATCH, F.lit(name)))
     writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(LANDING_MONTH, LANDING_BATCH))
     if fmt == "csv":
