@@ -201,7 +201,9 @@ def feature_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFra
     marks = inputs.stored_bookmarks(spark, tables_dir)
     cut = (marks.where(F.col("process_name") == LOAN_PROCESS)
                 .agg(F.max("watermark_time").alias("w")).scalar())
-    risk = inputs.risk(spark, tables_dir)
+    # The risk rows are fixed for both steps: stored once, as driver_sl.
+    lake.overwrite("driver_sl", inputs.risk(spark, tables_dir))
+    risk = lake.read("driver_sl")
     lines = inputs.loan_lines(spark, tables_dir)
     old = F.coalesce(F.col(FILE_MODIFIED) <= cut, F.lit(False))
 
