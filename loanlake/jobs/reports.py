@@ -288,3 +288,20 @@ def risk_band_loan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("interest_rate").alias("avg_rate"),
         F.count(F.when(F.col("flag") == "True", 1)).alias("flagged"),
     )
+
+
+def loan_term_mix_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each payment term among a channel's loans per month.
+
+    Counts per (month, channel, term) and per (month, channel) are both
+    partial aggregates; the second is a calendar-by-channel table, so joining
+    it back costs a small shuffle, not a window over a channel's loans.
+    """
+    loans = inputs.loans(spark, tables_dir).withColumn("month", month_start("date"))
+    mix = loans.groupBy("month", "evaluation_channel", "payment_period").agg(F.count(F.lit(1)).alias("loans"))
+    totals = (mix.groupBy("month", "evaluation_channel").agg(F.sum("loans").alias("channel_loans"))
+                 .withColumnsRenamed({"month": "t_month", "evaluation_channel": "t_channel"}))
+    out = mix.join(totals, F.col("month").eqNullSafe(F.col("t_month"))
+                   & F.col("evaluation_channel").eqNullSafe(F.col("t_channel")), "inner")
+    return out.select("month", "evaluation_channel", "payment_period", "loans",
+                      (F.col("loans") / F.col("channel_loans")).alias("term_share"))
