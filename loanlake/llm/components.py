@@ -1,0 +1,41 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanlake.llm.shared import stored
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbour."""
+    both = edges.union(edges.select("b", "a"))
+    lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+    return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
+    moved = edges.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.union(lowest)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Nodes of edges (a, b) of longs with the smallest node of their component.
+
+    Alternates large-star and small-star steps, which turn every component into
+    a star around its smallest node in a few rounds whatever its diameter.
+    Returns (node, component) for every node that has an edge to another node.
+    """
+    a, b = edges.columns
+    edges = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b").distinct()
+    edges, before = stored(edges, "edges"), None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
+        if state == before or state[0] == 0:
+            break
+        before = state
+        edges = stored(_small_star(_large_star(edges).distinct()).distinct(), "edges")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

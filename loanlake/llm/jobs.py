@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlake.llm.exact_duplicates import exact_duplicate_groups
+from loanlake.llm.near_duplicates import near_duplicate_groups
 from loanlake.llm.passages import remove_repeated_passages
 
 
@@ -15,3 +17,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document after passages of 20 words seen earlier in the corpus are cut."""
     cut = remove_repeated_passages(_table(spark, tables_dir, "documents"), window=20)
     return cut.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of texts that share four fifths of their 4-word shingles."""
+    return near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle=4, percent=80)
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the row that stays of all rows with the same text."""
+    return exact_duplicate_groups(_table(spark, tables_dir, "documents"))

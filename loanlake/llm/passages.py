@@ -88,7 +88,7 @@ def _common_minimisers(docs: DataFrame, window: int, share: float) -> tuple[np.n
 
 def _pack(window: int, common: np.ndarray, buckets: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))
         for batch in slices(batches, "text"):
             batch = batch.sort_by([("id", "ascending"), ("row", "ascending")])
             ids, rows = np.array(batch["id"]), np.array(batch["row"])
