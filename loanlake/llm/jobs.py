@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlake.llm.exact_duplicates import exact_duplicate_groups
+from loanlake.llm.mixing import mixed_documents
 from loanlake.llm.near_duplicates import near_duplicate_groups
+from loanlake.llm.packing import pack_documents
 from loanlake.llm.passages import remove_repeated_passages
+from loanlake.llm.shared import new_path
+from loanlake.llm.tokens import token_counts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,3 +34,20 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the row that stays of all rows with the same text."""
     return exact_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, with those over 512 tokens marked; starts a cache of its own."""
+    docs = _table(spark, tables_dir, "documents")
+    return token_counts(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", new_path(docs, "token-counts"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs sources 5, 2, 1 in turn."""
+    mixed = mixed_documents(_table(spark, tables_dir, "documents"), weights=(5, 2, 1), total=1.5, most=2)
+    return mixed.select("doc_id", *[F.col(f"mix.{name}").alias(name) for name in ("size", "source_size", "target", "taken")])
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens."""
+    return pack_documents(_table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
