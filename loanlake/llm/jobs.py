@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm.exact_duplicates import exact_duplicate_groups
+from loanlake.llm.language import identify_languages
 from loanlake.llm.mixing import mixed_documents
 from loanlake.llm.near_duplicates import near_duplicate_groups
 from loanlake.llm.packing import pack_documents
 from loanlake.llm.passages import remove_repeated_passages
+from loanlake.llm.quality import quality_scores
 from loanlake.llm.shared import new_path
 from loanlake.llm.tokens import token_counts
+from loanlake.llm.vectors import near_equal_vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +54,18 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     return pack_documents(_table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled good ones."""
+    return quality_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), threshold=0.3)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents whose language is known."""
+    return identify_languages(_table(spark, tables_dir, "documents"))
+
+
+def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its links of cosine 0.9 or more and their group."""
+    return near_equal_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.9)

@@ -167,15 +167,17 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), total:
     replaced.  A document's size is its number of words, 0 for a null text.  A
     null source is a source of its own.  Copies are whole and at most `most`.
     """
-    docs = docs.drop("mix")
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    key = row_key("doc_id", "text")
-    plan = mixing_plan(docs.select("source", key.alias("key"), size.alias("size")), weights, total, most)
+    # Counted below the join, so that no text crosses it unless the caller keeps the text.
+    docs = docs.withColumn("mix", F.struct(size.alias("size"), row_key("doc_id", "text").alias("key")))
+    plan = mixing_plan(docs.select("source", "mix.key", "mix.size"), weights, total, most)
     plan = plan.select(F.struct(*plan.columns).alias("mix"))
     joined = docs.join(plan, docs["source"].eqNullSafe(plan["mix"]["source"]))
-    copies = _copies(size, key, F.col("mix"), most)
-    return joined.withColumn("mix", F.struct(
-        size.alias("size"), F.col("mix.source_size"), F.col("mix.target"), copies.alias("copies"), (copies * size).alias("taken")))
+    own, its_source = docs["mix"], plan["mix"]
+    copies = _copies(own["size"], own["key"], its_source, most)
+    return joined.select(*[docs[name] for name in docs.columns if name != "mix"], F.struct(
+        own["size"].alias("size"), its_source["source_size"].alias("source_size"), its_source["target"].alias("target"),
+        copies.alias("copies"), (copies * own["size"]).alias("taken")).alias("mix"))
 
 
 def repeat_documents(docs: DataFrame, **settings) -> DataFrame:

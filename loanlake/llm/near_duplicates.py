@@ -169,6 +169,17 @@ def _similar_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int,
     return links.union(again.select("a", "b"))
 
 
+def _placed(docs: DataFrame, shingle: int, percent: int, chunk: int) -> DataFrame:
+    """Every row's doc_id, row key, n_shingles and component, null for texts without words."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.withColumn("row", row_key("doc_id", "text"))
+    signed = stored(docs.mapInArrow(_signatures(shingle), "doc_id long, row long, n_shingles long, set_key long, bands array<long>"), "signatures")
+    links = _similar_sets(docs.select("row", "text"), signed.where("set_key is not null"), shingle, percent, chunk)
+    components = connected_components(links)
+    return signed.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+        "doc_id", "row", "n_shingles", F.coalesce("component", "set_key").alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, chunk: int = CHUNK) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of percent/100 or more.
 
@@ -179,14 +190,20 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     component id unless the whole component has none, and is kept only then.
     Rows that repeat a doc_id are compared like any others.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    docs = docs.withColumn("row", row_key("doc_id", "text"))
-    signed = stored(docs.mapInArrow(_signatures(shingle), "doc_id long, row long, n_shingles long, set_key long, bands array<long>"), "signatures")
-    links = _similar_sets(docs.select("row", "text"), signed.where("set_key is not null"), shingle, percent, chunk)
-    components = connected_components(links)
-    placed = signed.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_key").alias("component"))
+    placed = _placed(docs, shingle, percent, chunk)
     lowest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(lowest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def one_per_group(docs: DataFrame, shingle: int = 5, percent: int = 80, chunk: int = CHUNK) -> DataFrame:
+    """The documents with one row per group of near duplicates, that of the smallest doc_id, and all their columns.
+
+    Texts without words all stay, as do rows that repeat both doc_id and text.
+    """
+    placed = _placed(docs, shingle, percent, chunk)
+    # A text without words is a group of its own.
+    kept = placed.groupBy(F.isnull("component"), F.coalesce("component", "row")).agg(F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("kept_row"))
+    key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.join(kept.select("kept_row").distinct().hint("shuffle_hash"), key == F.col("kept_row"), "left_semi")
