@@ -9,7 +9,9 @@ content and tokenizer, so a text that was counted before is not encoded again.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -26,19 +28,32 @@ from loanlake.llm.shared import offsets, slices
 REMEMBERED = 600_000
 #: Bytes of text cut into pieces at a time.
 _SLICE = 8 << 20
+#: How tokenizers that drop white space part words, digits and marks.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_MARKS, _LAST_LATIN = ".,;:!?", "\u024f"
 
 
 class Encoder:
     """Encodes texts with one tokenizer, without added special tokens, remembering pieces."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # Both kinds of tokenizer part a run of letters from the marks after it.
+        steps = json.loads(definition)
+        kinds = [step["type"] for step in (steps["normalizer"] or {}).get("normalizers", [])]
+        first = (steps["pre_tokenizer"] or {}).get("pretokenizers", [steps["pre_tokenizer"] or {}])[0]
+        self._folds = kinds == ["NFC", "Replace", "Lowercase"]
+        self._parts_words = (self._folds and first.get("pattern") == {"Regex": _WORD_PATTERN}) or (
+            steps["normalizer"] is None and first.get("type") == "ByteLevel" and first["use_regex"] and not first["add_prefix_space"])
         self._known: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit numbers."""
@@ -47,11 +62,38 @@ class Encoder:
 
     def remembered(self, pieces: list[str]) -> list[bytes]:
         """Ids of distinct pieces."""
-        if len(self._known) > REMEMBERED:
+        if len(self._known) + len(self._words) > REMEMBERED:
             self._known.clear()
-        new = [piece for piece in pieces if piece not in self._known]
-        self._known.update(zip(new, self.ids(new)))
-        return [self._known[piece] for piece in pieces]
+            self._words.clear()
+        known, other = self._known, []
+        for piece in pieces:
+            if piece not in known:
+                ids = self._of_word(piece)
+                if ids is None:
+                    other.append(piece)
+                else:
+                    known[piece] = ids
+        known.update(zip(other, self.ids(other)))
+        return [known[piece] for piece in pieces]
+
+    def _of_word(self, piece: str) -> bytes | None:
+        """Ids of a Latin word with marks after it, or None for any other piece.
+
+        Such a word goes straight to the tokenizer's model: what comes before
+        the model only folds its case.
+        """
+        folded = piece.lower() if self._folds else piece
+        word = folded.rstrip(_MARKS)
+        letters = word[1:] if word[:1] == " " else word
+        if not self._parts_words or not letters.isalpha() or max(letters) > _LAST_LATIN:
+            return None
+        if word not in self._words:
+            mapped = word.replace(" ", "\u0120") if word.isascii() else self._bytes.pre_tokenize_str(word)[0][0]
+            self._words[word] = array("I", [token.id for token in self._model.tokenize(mapped)]).tobytes()
+        marks = folded[len(word):]
+        if marks and marks not in self._words:
+            self._words[marks] = self.ids([marks])[0]
+        return self._words[word] + self._words[marks] if marks else self._words[word]
 
 
 @lru_cache(maxsize=2)

@@ -19,6 +19,7 @@ ODD = [
     "a  b", "a   b", " a", "a ", "  ", "\n", "x\n \ny", "x \n y", "x \n\n y\t", "it's  '  s 've don't", "a  b  c", "a  　b",
     "end<|endoftext|>start", "<|endoftext|>", " <|startoftext|> x", "é ́ İI ΑΣ ΑΣ. ﬀ", "漢字かな 한국어 نص עברית", "\U0001f600\U0001f3fd ok", "a\x0bb\x0cc\x1cd \x1c e\x85f",
     "1234 5.6e7 x=y", "ÀÉ ÊTRE Straße ẞ", "\x00 \x01a", "tab\t tab \t",
+    "Word, WORD!! Élan. été;: naïve? don't. ŒUVRE, İstanbul, straße... ΣΑΣ, x'll, ,,, . a.b ﬁn. ǅ, ª, ŉ. ſ",
 ]
 
 
