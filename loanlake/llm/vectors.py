@@ -41,18 +41,39 @@ class Node:
 
     @classmethod
     def build(cls, units: np.ndarray, members: np.ndarray, level: int = 0) -> Node:
+        if len(members) == 1:
+            return cls(members, int(members[0]), _SLACK)
         distance = _distances(units[members[:1]], units[members])[0]
         node = cls(members, int(members[0]), float(distance.max()) + _SLACK)
-        if level < len(RADII) and len(members) > 1 and node.radius > RADII[-1]:
-            left = members
-            while len(left):
-                near = _distances(units[left[:1]], units[left])[0] <= RADII[level]
-                near[0] = True
-                node.children.append(cls.build(units, left[near], level + 1))
-                left = left[~near]
+        if level < len(RADII) and node.radius > RADII[-1]:
+            owner = _cover(units[members], RADII[level])
+            order = np.argsort(owner, kind="stable")
+            groups = np.split(members[order], np.flatnonzero(np.diff(owner[order])) + 1)
+            node.children = [cls.build(units, group, level + 1) for group in groups]
         return node
 
 
+def _cover(units: np.ndarray, radius: float) -> np.ndarray:
+    """Number of a centre within `radius` of each row; a row that none covers becomes a centre."""
+    owner, centres = np.empty(len(units), np.int64), []
+    for first in range(0, len(units), 512):
+        block = units[first:first + 512]
+        free = np.ones(len(block), bool)
+        if centres:
+            near = _distances(block, units[centres])
+            owner[first:first + 512] = near.argmin(1)
+            free = near.min(1) > radius
+        inside = _distances(block, block) <= radius
+        for i in np.flatnonzero(free).tolist():
+            if free[i]:
+                taken = inside[i] & free
+                taken[i] = True
+                owner[first:first + 512][taken] = len(centres)
+                centres.append(first + i)
+                free &= ~taken
+    return owner
+
+
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (a @ b.T)))
 
