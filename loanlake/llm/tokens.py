@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from loanlake.llm.shared import offsets, slices
 
-#: Distinct pieces that a worker remembers; it starts anew beyond them.
-REMEMBERED = 600_000
+#: Distinct pieces that a worker remembers, about 200 bytes each; it starts anew beyond them.
+REMEMBERED = 1_500_000
 #: Bytes of text cut into pieces at a time.
 _SLICE = 8 << 20
 #: How tokenizers that drop white space part words, digits and marks.
@@ -53,7 +53,6 @@ class Encoder:
         self._parts_words = (self._folds and first.get("pattern") == {"Regex": _WORD_PATTERN}) or (
             steps["normalizer"] is None and first.get("type") == "ByteLevel" and first["use_regex"] and not first["add_prefix_space"])
         self._known: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit numbers."""
@@ -62,9 +61,8 @@ class Encoder:
 
     def remembered(self, pieces: list[str]) -> list[bytes]:
         """Ids of distinct pieces."""
-        if len(self._known) + len(self._words) > REMEMBERED:
+        if len(self._known) > REMEMBERED:
             self._known.clear()
-            self._words.clear()
         known, other = self._known, []
         for piece in pieces:
             if piece not in known:
@@ -87,13 +85,13 @@ class Encoder:
         letters = word[1:] if word[:1] == " " else word
         if not self._parts_words or not letters.isalpha() or max(letters) > _LAST_LATIN:
             return None
-        if word not in self._words:
+        if word not in self._known:
             mapped = word.replace(" ", "\u0120") if word.isascii() else self._bytes.pre_tokenize_str(word)[0][0]
-            self._words[word] = array("I", [token.id for token in self._model.tokenize(mapped)]).tobytes()
+            self._known[word] = array("I", [token.id for token in self._model.tokenize(mapped)]).tobytes()
         marks = folded[len(word):]
-        if marks and marks not in self._words:
-            self._words[marks] = self.ids([marks])[0]
-        return self._words[word] + self._words[marks] if marks else self._words[word]
+        if marks and marks not in self._known:
+            self._known[marks] = self.ids([marks])[0]
+        return self._known[word] + self._known[marks] if marks else self._known[word]
 
 
 @lru_cache(maxsize=2)
