@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from loanlake.llm.shared import slices
 
 #: Most rows of good and of unlabelled text that the model is fitted on.
-GOOD_ROWS, MIXED_ROWS = 8_000, 16_000
+GOOD_ROWS, MIXED_ROWS = 5_000, 8_000
 _MARKS = b".,;:!?'\"()-|#*$%&/<>=_"
 _CLASSES = 7 + len(_MARKS)
 _CLASS = np.zeros(256, np.int64)
