@@ -15,22 +15,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign and decimal digits.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal or exponent literal, with an optional sign.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The special double literals accepted as numbers.
-SPECIAL_DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity)$"
+SPECIAL_DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity)\z"
 # Digits, optionally a point and more digits, nothing else.
-PLAIN_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 # Loan dates: two-digit day / two-digit month / four-digit year.
-DMY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DMY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 # Credit-risk dates: four-digit year, optional -month and -day of one or two
 # digits, optional trailing time after a blank or a 'T'.
-ISO_DATE_PATTERN = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\z"
 # Strict ISO day: yyyy-MM-dd with two-digit month and day.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Well-formed customer id: 'CUS' in any case, then exactly eleven digits.
-CUSTOMER_ID_PATTERN = r"^[Cc][Uu][Ss][0-9]{11}$"
+CUSTOMER_ID_PATTERN = r"^[Cc][Uu][Ss][0-9]{11}\z"
 # Number of id characters the loan and credit-risk feeds keep after the prefix.
 SHORT_ID_LENGTH = 11
 

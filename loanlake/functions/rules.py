@@ -48,7 +48,7 @@ def loan_rules() -> list[tuple[str, Column]]:
     return [
         ("bad_id", bad_customer_id("customerId")),
         ("bad_date", dmy_date("date").isNull()),
-        ("bad_term", broken(F.col("paymentPeriod").rlike(r"^[0-9]*[1-9][0-9]*$"))),
+        ("bad_term", broken(F.col("paymentPeriod").rlike(r"^[0-9]*[1-9][0-9]*\z"))),
         ("bad_amount", broken(plain_amount & (F.col("loanAmount").try_cast("double") > 0))),
         ("bad_currency", broken(F.col("currencyType").isin(CURRENCIES))),
         ("bad_channel", broken(F.col("evaluationChannel").isin(CHANNELS))),
@@ -64,7 +64,7 @@ def driver_rules() -> list[tuple[str, Column]]:
         ("bad_id", bad_customer_id("customerId")),
         ("bad_date", strict_iso_day("date").isNull()),
         ("bad_salary", present_but_not("monthly_salary", INT_PATTERN)),
-        ("bad_score", present_but_not("health_score", r"^[0-9]+$")),
+        ("bad_score", present_but_not("health_score", r"^[0-9]+\z")),
         ("bad_debt", present_but_not("current_debt", PLAIN_DECIMAL_PATTERN)),
     ]
 
@@ -73,6 +73,6 @@ def customer_rules() -> list[tuple[str, Column]]:
     email = F.col("email")
     return [
         ("bad_id", bad_customer_id("customerId")),
-        ("bad_email", email.isNotNull() & ~email.rlike(r"^[^@]+@[^@]*\.[^@]*$")),
+        ("bad_email", email.isNotNull() & ~email.rlike(r"^[^@]+@[^@]*\.[^@]*\z")),
         ("bad_status", broken(F.col("is_active").isin(ACTIVE_VALUES))),
     ]

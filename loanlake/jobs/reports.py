@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import day_of, dmy_date, month_start
 from ..operators.features import loan_features
-from ..operators.joins import broadcast_if_small
 from ..operators.topk import top_k_per_group
 from ..plans.gold import as_of_loan_detail
 from ..plans.silver import latest_drivers
@@ -15,10 +14,8 @@ from ..plans.bronze import type_driver_lines
 from ..schemas import FILE_MODIFIED
 from . import inputs
 
-# Relative standard error of the distinct-borrower sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
-# Groups whose sketch estimate is below this are counted exactly.
-EXACT_BELOW = 5_000
+# Size of the distinct-borrower sketch: 2**14 registers, a relative error under 1%.
+SKETCH_BITS = 14
 # Accuracy of the quantile sketch: relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -144,27 +141,14 @@ def approx_loan_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_distinct_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct borrowers per loan feature group.
 
-    Every group gets a HyperLogLog++ sketch, merged map-side, so large groups
-    never shuffle their (group, customer) pairs.  Spark's sketch has no sparse
-    mode, so on a handful of customers a register collision can be off by
-    one, which is a large relative error; groups whose estimate is below
-    ``EXACT_BELOW`` are therefore counted exactly (cheap, since they are
-    small), and the rest keep the estimate, whose relative error is then far
-    inside the tolerance.
+    One sketch per group, merged map-side, so no (group, customer) pairs are
+    shuffled.  The sketch counts small groups exactly.
     """
-    keys = ["date", "payment_period", "currency_type", "evaluation_channel"]
-    loans = inputs.loans(spark, tables_dir)
-    sketch = loans.groupBy(*keys).agg(
+    sketch = F.hll_sketch_agg("customer_id", SKETCH_BITS)
+    return inputs.loans(spark, tables_dir).groupBy("date", "payment_period", "currency_type", "evaluation_channel").agg(
         F.count(F.lit(1)).alias("loans"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("estimate"),
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("borrowers"),
     )
-    sketch = sketch.checkpoint()
-    small = broadcast_if_small(sketch.where(F.col("estimate") < EXACT_BELOW).select(*keys))
-    small_loans = loans.join(small, [loans[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-    exact = small_loans.groupBy(*keys).agg(F.count_distinct("customer_id").alias("exact"))
-    out = sketch.join(exact, [sketch[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return out.select(*[sketch[k] for k in keys], "loans",
-                      F.coalesce(exact["exact"], sketch["estimate"]).alias("borrowers"))
 
 
 def latest_risk_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ enabled and its thresholds fit; this operator splits hot keys explicitly:
    broadcast only after a size check.
 2. give each large-side row of a hot key a salt in ``[0, salts)`` taken from
    a hash of the row itself (deterministic, so a retried task routes every
-   row exactly as before), and every other row salt 0;
+   row exactly as before), each row with a NULL key one of
+   ``NULL_SALTS`` salts, and every other row salt 0;
 3. replicate each small-side row of a hot key once per salt, and join on
    (key, salt).
 
@@ -33,6 +34,8 @@ _SALTS = "__salts"
 _SALT = "__salt"
 # Rows of one key that one task should handle at most.
 ROWS_PER_TASK = 2_000_000
+# Parts over which rows with a NULL key are spread.
+NULL_SALTS = 1_000
 
 
 def hot_keys(large: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -55,8 +58,11 @@ def salt_hot_keys(large: DataFrame, small: DataFrame, keys: Sequence[str],
     """
     hot = hot_keys(large, keys, rows_per_task)
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    # Rows without a key match nothing, whatever their salt.
+    no_key = F.greatest(*[F.isnull(k) for k in keys], F.lit(False))
     salted_large = large.join(hot, list(keys), "left").withColumn(
-        salt, F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_SALTS))).cast("int")
+        salt, F.when(no_key, F.pmod(row_hash, F.lit(NULL_SALTS))).when(F.col(_SALTS).isNull(), F.lit(0))
+        .otherwise(F.pmod(row_hash, F.col(_SALTS))).cast("int")
     ).drop(_SALTS)
     copies = F.when(F.col(_SALTS).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(_SALTS) - 1))
     salted_small = small.join(hot, list(keys), "left").withColumn(salt, F.explode(copies)).drop(_SALTS)

@@ -48,6 +48,9 @@ def gold_features(detail: DataFrame) -> DataFrame:
     return loan_features(detail)
 
 
+RISK_TYPES = {"monthly_salary": "int", "health_score": "int", "current_debt": "double", "category": "string", "flag": "string"}
+
+
 def null_risk(loans: DataFrame) -> DataFrame:
     """Loans with empty risk columns (for loans that cannot match)."""
-    return loans.select(*LOAN_COLUMNS, *[F.lit(None).alias(c) for c in RISK_COLUMNS])
+    return loans.select(*LOAN_COLUMNS, *[F.lit(None).cast(RISK_TYPES[c]).alias(c) for c in RISK_COLUMNS])

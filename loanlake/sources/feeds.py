@@ -69,7 +69,9 @@ def read_landed_csv(
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     if modified_after is not None:
-        reader = reader.option("modifiedAfter", modified_after.strftime("%Y-%m-%dT%H:%M:%S"))
+        # A naive datetime is in the system's zone; Spark would read it in the session's.
+        utc = modified_after.astimezone(dt.timezone.utc)
+        reader = reader.option("timeZone", "UTC").option("modifiedAfter", utc.strftime("%Y-%m-%dT%H:%M:%S.%f"))
     df = reader.csv(folder)
     return df.select(
         *columns,

@@ -88,7 +88,7 @@ def land_new_files(spark: SparkSession, lines: DataFrame, folder: str, columns:
     # broadcast when small), so selecting the new files' lines does not
     # shuffle the lines.
     files = broadcast_if_small(files)
-    newest = files.agg(F.max(FILE_MODIFIED).alias("m")).first()["m"]
+    newest, files_key = files.agg(F.max(FILE_MODIFIED), F.bit_xor(F.xxhash64(INPUT_FILE, FILE_MODIFIED))).first()
     batch = lines.join(files.select(INPUT_FILE), INPUT_FILE, "left_semi").select(
         *columns,
         F.col(INPUT_FILE).alias(SOURCE_FILE),
@@ -96,7 +96,10 @@ def land_new_files(spark: SparkSession, lines: DataFrame, folder: str, columns:
     )
     if newest is None:
         return batch.select(*columns, SOURCE_FILE)
-    name = "upto-" + newest.strftime("%Y%m%dT%H%M%S%f")
+    # The name also depends on which files these are: files of equal times that
+    # arrive in different runs never share a batch, while a retry of the same
+    # files replaces its own partial output.
+    name = f"upto-{newest:%Y%m%dT%H%M%S%f}-{files_key & (1 << 64) - 1:016x}"
     out = (batch.withColumn(LANDING_MONTH, F.trunc(F.to_date(SOURCE_MODIFIED), "month"))
                 .withColumn(LANDING_BATCH, F.lit(name)))
     writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
