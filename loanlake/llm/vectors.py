@@ -24,8 +24,9 @@ from loanlake.llm.shared import stored
 
 #: Vectors in a top node on average, and top nodes at most; their centres reach the Spark driver.
 NODE_ROWS, TOP_NODES = 4096, 4096
-#: Radii of the levels below a root; nodes below the last are compared whole.
-RADII = (1.0, 0.5, 0.25)
+#: Radii of the levels below a root; nodes below the last are compared whole.  Wider levels
+#: would hold unrelated vectors together, whose radius then prunes nothing.
+RADII = (0.5, 0.25, 0.125)
 #: Slack for rounding in bounds; it never adds or drops a link.
 _SLACK = 1e-6
 
