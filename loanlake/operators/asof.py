@@ -4,31 +4,27 @@ greatest time not after its own, or nothing.
 Spark has no native as-of join.  The obvious forms do not scale here: a
 union-and-window over the key puts every row of a hot customer (a tenth of all
 loans) in one task, and an equi-join on the key alone followed by a filter
-compares every loan with every snapshot of its customer.
+multiplies every loan by its customer's snapshots.
 
-Instead each right row becomes a validity interval ``[time, next time)`` (a
-window over the right side only, which holds a handful of snapshots per key),
-and the interval is exploded into the calendar months it covers.  The join is
-then an equi-join on (key, month) plus a range check, so a hot key's loans
-spread over one join key per month, each meeting only the one or two
-intervals that touch that month; a (key, month) that is still too large is
-salted as in ``operators.skew``.  Intervals of a key are disjoint, so a left
-row matches at most once: the output has exactly one row per left row.
+Instead the right side is gathered into one array of versions per key, and the
+join is a plain equi-join on the key with hot keys split over several tasks.
+Each left row then picks its version from the array, so no row is ever
+multiplied and a stray date far in the future costs nothing.  Times are unique
+per key, so an array is bounded by the calendar, not by the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .skew import ROWS_PER_TASK, salt_hot_keys
+from .skew import ROWS_PER_TASK, split_hot_join
 
-_BUCKET = "__bucket"
-_SALT = "__asof_salt"
-_FROM = "__valid_from"
-_TO = "__valid_to"
+_TIME = "__valid_from"
+_VERSIONS = "__versions"
+_IN_FORCE = "__in_force"
 
 
 def asof_join(
@@ -46,39 +42,17 @@ def asof_join(
 
     Right rows must be unique per (key, right_time).  Returns the left columns
     followed by ``right_columns`` (and ``right_time`` as ``right_time_alias``
-    when given).  A (key, month) with more than ``rows_per_task`` left rows
-    is spread over several tasks (``operators.skew``), its one or two
-    intervals copied to each.
+    when given), one row per left row.  A key with more than
+    ``rows_per_task`` left rows is spread over several tasks
+    (``operators.skew``), its array copied to each.
     """
-    horizon = left.agg(F.max(F.col(left_time)).alias("h")).scalar()
-    r = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
-    w = Window.partitionBy(key).orderBy(right_time)
-    r = r.select(
-        F.col(key),
-        F.col(right_time).alias(_FROM),
-        F.lead(F.col(right_time)).over(w).alias(_TO),
-        *[F.col(c).alias(f"__r_{c}") for c in right_columns],
-    )
-    last_day = F.coalesce(F.date_sub(F.col(_TO), 1), F.greatest(F.col(_FROM), F.coalesce(horizon, F.col(_FROM))))
-    r = r.withColumn(
-        _BUCKET,
-        F.explode(F.sequence(F.trunc(F.col(_FROM), "month"), F.trunc(last_day, "month"),
-                             F.expr("INTERVAL 1 MONTH"))),
-    )
-    lb = left.withColumn(_BUCKET, F.trunc(F.col(left_time), "month"))
-    if not left.isStreaming:
-        lb, r = salt_hot_keys(lb, r, [key, _BUCKET], rows_per_task, salt=_SALT)
-    else:
-        lb, r = lb.withColumn(_SALT, F.lit(0)), r.withColumn(_SALT, F.lit(0))
-    cond = (
-        (lb[key] == r[key])
-        & (lb[_BUCKET] == r[_BUCKET])
-        & (lb[_SALT] == r[_SALT])
-        & (lb[left_time] >= r[_FROM])
-        & (r[_TO].isNull() | (lb[left_time] < r[_TO]))
-    )
-    joined = lb.join(r, cond, "left_outer")
-    out = [lb[c] for c in left.columns] + [r[f"__r_{c}"].alias(c) for c in right_columns]
+    version = F.struct(F.col(right_time).alias(_TIME), *[F.col(c) for c in right_columns])
+    versions = (right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
+                .groupBy(key).agg(F.collect_list(version).alias(_VERSIONS)))
+    # Versions compare by their first field, the time.
+    in_force = F.array_max(F.filter(_VERSIONS, lambda v: v[_TIME] <= F.col(left_time)))
+    joined = split_hot_join(left, versions, key, "left", rows_per_task).withColumn(_IN_FORCE, in_force)
+    out = [F.col(_IN_FORCE)[c].alias(c) for c in right_columns]
     if right_time_alias:
-        out.append(r[_FROM].alias(right_time_alias))
-    return joined.select(*out)
+        out.append(F.col(_IN_FORCE)[_TIME].alias(right_time_alias))
+    return joined.select(*left.columns, *out)

@@ -44,7 +44,7 @@ from ..sources.landing import land_new_files, read_landing
 from .bookmarks import EPOCH, PROCESSES, Bookmarks
 from .bronze import LoadResult, customer_load, driver_load, loan_load
 from .gold import gold_features, loan_detail, null_risk
-from .silver import silver_customers, silver_loans, upsert_customers, upsert_drivers_by_month
+from .silver import half_written, silver_customers, silver_loans, upsert_customers, upsert_drivers_by_month
 
 # Published columns of every table the load writes.
 TABLE_COLUMNS = {
@@ -163,10 +163,10 @@ class Medallion:
         return results
 
     def silver_drivers_current(self) -> bool:
-        """True when driver_sl was written after the last change to driver_bz."""
+        """True when driver_sl was written, with all its months, after the last change to driver_bz."""
         silver = self.lake.updated_at("driver_sl")
         bronze = self.lake.updated_at("driver_bz")
-        return silver is not None and (bronze is None or bronze <= silver)
+        return silver is not None and (bronze is None or bronze <= silver) and not half_written(self.lake, "driver_sl")
 
     def table(self, name: str, pinned: bool = False) -> DataFrame:
         """A written table with its published columns (``pinned``: as it stands now, see ``Lake.pinned``)."""

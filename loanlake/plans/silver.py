@@ -28,6 +28,7 @@ from ..schemas import CUSTOMER_RENAMES, FILE_TIME, SILVER_CUSTOMER, SILVER_DRIVE
 DEFAULT_SCORE = 100
 DEFAULT_DEBT = 0.0
 DEFAULT_CATEGORY = "OTHERS"
+FILLED = ["monthly_salary", "health_score", "current_debt", "category"]
 # Scores below this are flagged as risky.
 RISK_THRESHOLD = 100
 
@@ -90,7 +91,7 @@ def fill_drivers(rows: DataFrame, salary_floor: Column) -> DataFrame:
         F.when(debt.isNull() | F.isnan(debt), F.lit(DEFAULT_DEBT)).otherwise(debt).alias("current_debt"),
         F.coalesce(F.col("category"), F.lit(DEFAULT_CATEGORY)).alias("category"),
         "InputFile",
-        *[c for c in (FILE_TIME, "salary_missing", "__raw_date", "__raw_id") if c in rows.columns],
+        *[c for c in (FILE_TIME, "unfilled", "__raw_date", "__raw_id") if c in rows.columns],
     )
     flag = F.when(F.col("health_score") < RISK_THRESHOLD, F.lit("True")).otherwise(F.lit("False"))
     return filled.withColumn("flag", flag)
@@ -148,29 +149,33 @@ def upsert_drivers(target: DataFrame | None, batch_bronze: DataFrame, salary_flo
     """Next silver credit-risk table after upserting a batch of bronze rows.
 
     Rows match on (customer_id, date), NULLs matching NULLs, and the version
-    from the later file wins (ties by the raw values as text, which the stored
-    table keeps as ``__raw_date`` and ``__raw_id``).  The stored table also
-    keeps ``salary_missing`` so an imputed salary is imputed again from
-    ``salary_floor`` (the minimum over all bronze rows) whenever it changes.
+    from the later file wins, ties by the values as text.  The stored table
+    keeps what a row held before filling (``unfilled``, ``__raw_date``,
+    ``__raw_id``), so ties fall the same way however files were batched, and
+    an imputed salary follows ``salary_floor`` (the minimum over all bronze
+    rows) whenever it changes.
     """
-    batch = typed_drivers(batch_bronze)
-    batch = batch.withColumn("salary_missing", F.col("monthly_salary").isNull())
+    rows = typed_drivers(batch_bronze)
     if target is not None:
-        restored = target.select(
-            "date", "customer_id",
-            F.when(~F.col("salary_missing"), F.col("monthly_salary")).alias("monthly_salary"),
-            "health_score", "current_debt", "category", "InputFile", FILE_TIME, "__raw_date", "__raw_id",
-            "salary_missing",
-        )
-        batch = restored.unionByName(batch)
-    latest = latest_per_key(batch, ["customer_id", "date"], driver_order())
-    return fill_drivers(latest, salary_floor)
+        rows = target.select(*[c for c in rows.columns if c not in FILLED], "unfilled.*").unionByName(rows)
+    latest = latest_per_key(rows, ["customer_id", "date"], driver_order())
+    return fill_drivers(latest.withColumn("unfilled", F.struct(*FILLED)), salary_floor)
 
 
 SNAPSHOT_MONTH = "snapshot_month"
 SALARY_FLOOR = "salary_floor"
 
 
+def half_written(lake, table: str) -> bool:
+    """True when the last upsert by month stopped before all its months were written."""
+    state = f"{table}_written"
+    return lake.exists(state) and not lake.read(state).first()["complete"]
+
+
+def _mark_written(lake, table: str, complete: bool) -> None:
+    lake.overwrite(f"{table}_written", lake.spark.range(0, 1, 1, 1).select(F.lit(complete).alias("complete")))
+
+
 def upsert_drivers_by_month(lake, table: str, bronze: DataFrame, batch: DataFrame | None) -> None:
     """Upsert credit-risk rows into a silver table partitioned by snapshot month.
 
@@ -179,24 +184,26 @@ def upsert_drivers_by_month(lake, table: str, bronze: DataFrame, batch: DataFram
     Only the months the batch touches are rewritten.  Every row stores the
     minimum it was imputed with (``salary_floor``); when the minimum over all
     bronze rows changes, every month is rewritten so imputed salaries follow
-    it.  The set of months in a batch is collected to the driver: it is
-    bounded by the calendar, not by the data.
+    it.  Months are replaced one by one, so the table is marked while that
+    goes on; after a run that died meanwhile it is rebuilt from ``bronze``.
+    The set of months in a batch is collected to the driver: it is bounded by
+    the calendar, not by the data.
     """
     floor_value = bronze.agg(F.min("monthly_salary").alias("m")).first()["m"]
     floor = F.lit(floor_value).cast("int")
-    stored = lake.read(table) if lake.exists(table) else None
-    stored_floor = stored.select(SALARY_FLOOR).first() if stored is not None else None
-    rebuild = batch is None or stored is None or stored_floor[0] != floor_value
-    source = bronze if batch is None else batch
-    if rebuild:
-        target = None if batch is None or stored is None else stored.drop(SNAPSHOT_MONTH, SALARY_FLOOR)
+    if batch is None or not lake.exists(table) or half_written(lake, table):
+        source, target = bronze, None
     else:
-        months = [r[0] for r in typed_drivers(source).select(F.trunc("date", "month")).distinct().collect()]
-        month = F.col(SNAPSHOT_MONTH)
-        touched = month.isin([m for m in months if m is not None])
-        if None in months:
-            touched = touched | month.isNull()
-        target = stored.where(touched).drop(SNAPSHOT_MONTH, SALARY_FLOOR)
+        source, target = batch, lake.read(table)
+        if target.select(SALARY_FLOOR).first()[0] == floor_value:
+            months = [r[0] for r in typed_drivers(source).select(F.trunc("date", "month")).distinct().collect()]
+            month = F.col(SNAPSHOT_MONTH)
+            touched = month.isin([m for m in months if m is not None])
+            if None in months:
+                touched = touched | month.isNull()
+            target = target.where(touched)
     rows = upsert_drivers(target, source, floor)
+    _mark_written(lake, table, False)
     lake.write_partitions(table, rows.withColumn(SALARY_FLOOR, floor)
                                      .withColumn(SNAPSHOT_MONTH, F.trunc("date", "month")), SNAPSHOT_MONTH)
+    _mark_written(lake, table, True)

@@ -1,12 +1,14 @@
 """Landing: copy source lines into a landing folder, each source file once.
 
 A landing run takes source lines with their lineage (``input_file``,
-``file_modified``), drops the lines of files already landed (an anti-join on
-the file path against the landing folder itself, so no separate manifest can
-drift from the data) and writes the rest as one new batch.  Batches are
-partitioned by landing month and by batch name and written with dynamic
-partition overwrite, so a rerun of a failed landing replaces its own partial
-output and never touches earlier batches.
+``file_modified``), drops the lines of files already landed and writes the rest
+as one new batch.  Batches are partitioned by landing month and by batch name
+and written with dynamic partition overwrite, so a rerun of a failed landing
+replaces its own partial output and never touches earlier batches.
+
+The files of each batch are recorded in a small table beside the landing
+folder once the batch is written, so a later run need not read all landed
+lines to know them.  A batch whose run died before that is read itself.
 
 Two formats are supported:
 
@@ -43,6 +45,41 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
 
 
+def _landed(spark: SparkSession, folder: str, columns: list[str], fmt: str) -> DataFrame | None:
+    """All landed lines with every column they were written with, or None if there are none."""
+    if not _fs_exists(spark, folder):
+        return None
+    if fmt == "csv":
+        schema = text_schema(columns + [SOURCE_FILE, SOURCE_MODIFIED])
+        return (spark.read.schema(schema).options(**CSV_OPTIONS)
+                .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+                .option("basePath", folder).csv(folder))
+    return spark.read.parquet(folder)
+
+
+def _record_of(folder: str) -> str:
+    return f"{folder.rstrip('/')}_files"
+
+
+def _landed_files(spark: SparkSession, folder: str, columns: list[str], fmt: str) -> DataFrame | None:
+    """Paths of the source files landed so far (input_file), or None if there are none."""
+    landed = _landed(spark, folder, columns, fmt)
+    if landed is None:
+        return None
+    files = landed.select(F.col(SOURCE_FILE).alias(INPUT_FILE), LANDING_BATCH)
+    if _fs_exists(spark, _record_of(folder)):
+        recorded = spark.read.schema(text_schema([INPUT_FILE, LANDING_BATCH])).parquet(_record_of(folder))
+        # One name per landing run; the filter prunes their folders.
+        names = [r[0] for r in recorded.select(LANDING_BATCH).distinct().collect()]
+        files = recorded.union(files.where(~F.col(LANDING_BATCH).isin(names)))
+    return files.select(INPUT_FILE).distinct()
+
+
+def _record_files(files: DataFrame, folder: str, batch: str) -> None:
+    (files.select(INPUT_FILE, F.lit(batch).alias(LANDING_BATCH)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(LANDING_BATCH).parquet(_record_of(folder)))
+
+
 def read_landing(spark: SparkSession, folder: str, columns: list[str], fmt: str = "parquet",
                  modified_after: dt.datetime | None = None) -> DataFrame | None:
     """Landed lines (feed columns, input_file, file_modified) of a landing folder, or None if empty.
@@ -51,15 +88,9 @@ def read_landing(spark: SparkSession, folder: str, columns: list[str], fmt: str
     also prunes the landing months before it, so an incremental load lists
     and reads only recent partitions.
     """
-    if not _fs_exists(spark, folder):
+    df = _landed(spark, folder, columns, fmt)
+    if df is None:
         return None
-    if fmt == "csv":
-        schema = text_schema(columns + [SOURCE_FILE, SOURCE_MODIFIED])
-        df = (spark.read.schema(schema).options(**CSV_OPTIONS)
-              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-              .option("basePath", folder).csv(folder))
-    else:
-        df = spark.read.parquet(folder)
     if modified_after is not None:
         after = F.lit(modified_after).cast("timestamp")
         df = df.where((F.col(LANDING_MONTH) >= F.trunc(F.to_date(after), "month"))
@@ -80,9 +111,9 @@ def land_new_files(spark: SparkSession, lines: DataFrame, folder: str, columns:
     given) and ``source_file``; it is empty when every file was landed before.
     """
     files = lines.select(INPUT_FILE, FILE_MODIFIED).distinct()
-    landed = read_landing(spark, folder, columns, fmt)
+    landed = _landed_files(spark, folder, columns, fmt)
     if landed is not None:
-        files = files.join(landed.select(INPUT_FILE).distinct(), INPUT_FILE, "left_anti")
+        files = files.join(landed, INPUT_FILE, "left_anti")
     # Fix the set of new files before writing: once the batch is written the
     # anti-join above would find nothing new.  The list is checkpointed (and
     # broadcast when small), so selecting the new files' lines does not
@@ -110,4 +141,5 @@ def land_new_files(spark: SparkSession, lines: DataFrame, folder: str, columns:
          .csv(folder))
     else:
         writer.parquet(folder)
+    _record_files(files, folder, name)
     return batch.select(*columns, SOURCE_FILE)
