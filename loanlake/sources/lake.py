@@ -51,6 +51,18 @@ def workspace_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_path(df: DataFrame, name: str) -> str:
+    """A path no other run uses, under the workspace root."""
+    return f"{workspace_root(df.sparkSession)}/loanlake/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame to a new shared folder and read it back, which cuts its lineage."""
+    path = new_path(df, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Lake:
     """A folder of Parquet tables."""
 
