@@ -11,7 +11,7 @@ from loanlake.llm.mixing import repeat_documents
 from loanlake.llm.near_duplicates import one_per_group
 from loanlake.llm.packing import pack_documents
 from loanlake.llm.quality import good_documents
-from loanlake.llm.shared import stored
+from loanlake.sources.lake import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlake.llm.shared import row_key, stored
+from loanlake.llm.shared import row_key
+from loanlake.sources.lake import stored
 
 #: Newton steps at most, and the share of a target at which they stop.
 STEPS, CLOSE = 40, 1e-4

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.components import connected_components
-from loanlake.llm.shared import Words, mix, offsets, row_key, sequence_hashes, slices, stored
+from loanlake.operators.components import connected_components
+from loanlake.llm.shared import Words, mix, offsets, row_key, sequence_hashes, slices
+from loanlake.sources.lake import stored
 
 #: Permutations; each gives two signature values.
 PERMUTATIONS = 39

@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlake.llm.shared import slices, stored
+from loanlake.llm.shared import slices
+from loanlake.sources.lake import stored
 from loanlake.llm.tokens import shared_encoder, word_ids
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, place long"

@@ -26,7 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.shared import Words, offsets, row_key, sequence_hashes, slices, stored
+from loanlake.llm.shared import Words, offsets, row_key, sequence_hashes, slices
+from loanlake.sources.lake import stored
 
 #: Words in the groups whose lowest hash is a window's minimiser.
 GROUP = 3

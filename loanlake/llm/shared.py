@@ -1,8 +1,7 @@
-"""Helpers shared by the text operators: stored tables, row keys, words as numpy arrays."""
+"""Helpers shared by the text operators: row keys, words as numpy arrays."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -10,29 +9,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanlake.sources.lake import workspace_root
-
 #: Bytes of text that one numpy pass works on; bounds a Python worker's memory.
 SLICE_BYTES = 4 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def new_path(df: DataFrame, name: str) -> str:
-    """A path no other run uses, under the shared folder in spark.checkpoint.dir."""
-    return f"{workspace_root(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a DataFrame to the shared folder and read it back, which cuts its lineage."""
-    path = new_path(df, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_key(*columns: str) -> Column:
     """64-bit key of a row's content, so repeated ids with different texts stay apart."""
     return F.xxhash64(*columns)

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.components import connected_components
-from loanlake.llm.shared import stored
+from loanlake.operators.components import connected_components
+from loanlake.sources.lake import stored
 
 #: Vectors in a top node on average, and top nodes at most; their centres reach the Spark driver.
 NODE_ROWS, TOP_NODES = 4096, 4096
