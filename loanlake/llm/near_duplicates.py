@@ -147,7 +147,8 @@ def _similar_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int,
         F.pmod(F.xxhash64("node"), chunks).cast("int").alias("chunk"))
     one_text = sets.groupBy("set_key").agg(F.min("row").alias("row"))
     members = stored(members.join(one_text, "set_key"), "members")
-    texts = docs.join(members.hint("shuffle_hash"), "row")
+    # Whole texts are shuffled once; later steps read the candidates' texts only.
+    texts = stored(docs.join(members.hint("shuffle_hash"), "row").drop("row"), "texts")
     every_chunk = F.explode(F.expr("if(hub, sequence(0, chunks - 1), array(chunk))"))
     compared = stored(
         texts.select("component", every_chunk.alias("chunk"), "set_key", "text", "hub", F.lit(False).alias("settled"), F.lit(False).alias("probe"))
@@ -160,7 +161,9 @@ def _similar_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int,
         return links
     parts = apart.groupBy("component").agg(F.ceil(F.count("*") / chunk).cast("int").alias("parts"))
     apart = apart.join(parts, "component").select("set_key", F.pmod("part", "parts").cast("int").alias("part"))
-    placed = texts.join(parts, "component").join(apart, "set_key", "left")
+    # Texts are met by set, not by component: one component may hold most of them.
+    places = members.drop("row").where("chunks > 1").join(parts, "component").join(apart, "set_key", "left")
+    placed = texts.select("set_key", "text").join(places, "set_key")
     columns = ["component", "chunk", "part", "set_key", "text", F.lit(False).alias("hub")]
     present = placed.withColumn("settled", F.isnull("part")).withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
     probing = placed.where("part is not null").withColumn("chunk", F.explode(F.expr("sequence(0, chunks - 1)")))
