@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm.exact_duplicates import exact_duplicate_groups
+from loanlake.llm.infilling import fill_in_middle, original_text
 from loanlake.llm.language import identify_languages
 from loanlake.llm.mixing import mixed_documents
 from loanlake.llm.near_duplicates import near_duplicate_groups
 from loanlake.llm.packing import pack_documents
 from loanlake.llm.passages import remove_repeated_passages
 from loanlake.llm.quality import quality_scores
+from loanlake.llm.resampling import importance_ranks
 from loanlake.llm.tokens import token_counts
+from loanlake.llm.toxicity import toxicity_scores
 from loanlake.llm.vectors import near_equal_vectors
 from loanlake.sources.lake import new_path
 
@@ -69,3 +72,21 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding with its links of cosine 0.9 or more and their group."""
     return near_equal_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.9)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return toxicity_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), threshold=0.5)
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for infilling, with digests of the new text and of the old one rebuilt from it."""
+    cut = fill_in_middle(_table(spark, tables_dir, "documents"), percent=100, suffix_first=50, seed=7)
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                      F.sha2(original_text("text", "form"), 256).alias("restored_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is among the tenth drawn."""
+    docs, target = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    return importance_ranks(docs, target, percent=10, least_words=20, buckets=10_000, seed=2024)
