@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.features import feature_state, features_from_state, fold_feature_state
+from ..operators.features import features_from_state, fold_feature_state
 from ..plans.bookmarks import (
     EPOCH,
     PROCESSES,
@@ -22,8 +22,9 @@ from ..plans.bronze import (
     type_driver_lines,
     type_loan_lines,
 )
-from ..plans.gold import gold_features, loan_detail
+from ..plans.gold import loan_detail, loan_feature_state, risk_sums
 from ..plans.medallion import TABLE_COLUMNS, Medallion, replay_by_landing_day
+from ..plans.retraction import withdraw_loan_files
 from ..plans.silver import silver_customers, silver_drivers, silver_loans, upsert_drivers, min_salary
 from ..schemas import (
     BRONZE_CUSTOMER,
@@ -185,14 +186,13 @@ def gold_loan_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_loan_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """feature_loan_trx over the gold loan detail."""
     lake = Lake.fresh(spark, "gold_loan_features")
-    detail = loan_detail(inputs.loans(spark, tables_dir), inputs.risk(spark, tables_dir))
-    lake.overwrite("feature_loan_trx", gold_features(detail))
+    lake.overwrite("feature_loan_trx", loan_features_query(spark, tables_dir))
     return lake.read("feature_loan_trx").select(*FEATURES)
 
 
 def loan_features_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loan features as one lazy plan, no table written (the flagship query)."""
-    return gold_features(loan_detail(inputs.loans(spark, tables_dir), inputs.risk(spark, tables_dir)))
+    return features_from_state(loan_feature_state(inputs.loans(spark, tables_dir), risk_sums(inputs.risk(spark, tables_dir))))
 
 
 def feature_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,14 +201,14 @@ def feature_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFra
     marks = inputs.stored_bookmarks(spark, tables_dir)
     cut = (marks.where(F.col("process_name") == LOAN_PROCESS)
                 .agg(F.max("watermark_time").alias("w")).scalar())
-    # The risk rows are fixed for both steps: stored once, as driver_sl.
-    lake.overwrite("driver_sl", inputs.risk(spark, tables_dir))
-    risk = lake.read("driver_sl")
+    # The risk rows are fixed for both steps: added up and stored once.
+    lake.overwrite("risk_sums", risk_sums(inputs.risk(spark, tables_dir)))
+    sums = lake.read("risk_sums")
     lines = inputs.loan_lines(spark, tables_dir)
     old = F.coalesce(F.col(FILE_MODIFIED) <= cut, F.lit(False))
 
     def state_of(selected):
-        return feature_state(loan_detail(silver_loans(type_loan_lines(selected)), risk))
+        return loan_feature_state(silver_loans(type_loan_lines(selected)), sums)
 
     lake.overwrite("feature_loan_trx", state_of(lines.where(old)))
     folded = fold_feature_state(lake.read("feature_loan_trx"), state_of(lines.where(~old)))
@@ -225,6 +225,15 @@ def medallion_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flow.table("feature_loan_trx")
 
 
+def loan_file_retraction(spark: SparkSession, tables_dir: str, path_part: str = "/recopy/") -> DataFrame:
+    """Load loans and risk rows, withdraw the loan files with ``path_part`` in their path; returns the corrected features."""
+    flow = Medallion(Lake.fresh(spark, "retraction"))
+    feeds = _feeds(spark, tables_dir)
+    flow.run({feed: feeds[feed] for feed in ("driver_feed", "loan_feed")})
+    withdraw_loan_files(flow, path_part)
+    return flow.table("feature_loan_trx")
+
+
 def medallion_rerun_no_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the load twice over the same files; report per table whether anything changed."""
     flow = Medallion(Lake.fresh(spark, "medallion_rerun"))

@@ -11,7 +11,9 @@ when it has at most ``max_rows`` rows.  Above that the sort-merge join stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest derived side that is broadcast (rows).  File paths and group keys
@@ -23,3 +25,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     """``df`` materialised once, marked for broadcast when it has at most ``max_rows`` rows."""
     pinned = df.checkpoint()
     return F.broadcast(pinned) if pinned.count() <= max_rows else pinned
+
+
+def same_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """Join condition: all keys are equal, NULL equal to NULL."""
+    return reduce(Column.__and__, [left[k].eqNullSafe(right[k]) for k in keys])

@@ -22,8 +22,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..schemas import (
     BRONZE_CUSTOMER,
@@ -33,18 +34,37 @@ from ..schemas import (
     FEED_PROCESS,
     FEATURES,
     FILE_MODIFIED,
+    INPUT_FILE,
     LOAN_DETAIL,
     SILVER_CUSTOMER,
     SILVER_DRIVER,
     SILVER_LOAN,
+    text_schema,
 )
 from ..sources.feeds import new_lines
 from ..sources.lake import Lake
 from ..sources.landing import land_new_files, read_landing
 from .bookmarks import EPOCH, PROCESSES, Bookmarks
-from .bronze import LoadResult, customer_load, driver_load, loan_load
-from .gold import gold_features, loan_detail, null_risk
-from .silver import half_written, silver_customers, silver_loans, upsert_customers, upsert_drivers_by_month
+from ..operators.features import features_from_state
+from ..operators.joins import broadcast_if_small
+from .bronze import (
+    LoadResult,
+    customer_load,
+    driver_load,
+    loan_load,
+    type_customer_lines,
+    type_driver_lines,
+    type_loan_lines,
+)
+from .gold import loan_detail, loan_feature_state, risk_sums
+from .silver import (
+    half_written,
+    silver_customers,
+    silver_drivers,
+    silver_loans,
+    upsert_customers,
+    upsert_drivers_by_month,
+)
 
 # Published columns of every table the load writes.
 TABLE_COLUMNS = {
@@ -60,10 +80,34 @@ TABLE_COLUMNS = {
 }
 BRONZE_TABLES = {"customer_feed": "customer_bz", "driver_feed": "driver_bz", "loan_feed": "transactions_bz"}
 
+# Loan files taken back after their load; the loan tables leave out their lines.
+WITHDRAWN_FILES = "withdrawn_files"
+
 # A feed: landed lines, or a reader of the lines of files modified after a bookmark (None: all).
 Feed = DataFrame | Callable[[dt.datetime | None], DataFrame]
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table that nothing was loaded into yet: its columns and types, no rows."""
+    def lines(feed: str) -> DataFrame:
+        lineage = StructType().add(INPUT_FILE, "string").add(FILE_MODIFIED, "timestamp")
+        return spark.createDataFrame([], StructType(text_schema(FEED_COLUMNS[feed]).fields + lineage.fields))
+
+    customers, drivers = type_customer_lines(lines("customer_feed")), type_driver_lines(lines("driver_feed"))
+    loans = type_loan_lines(lines("loan_feed"))
+    made = {
+        "customer_bz": lambda: customers,
+        "driver_bz": lambda: drivers,
+        "transactions_bz": lambda: loans,
+        "customer_sl": lambda: silver_customers(customers),
+        "driver_sl": lambda: silver_drivers(drivers),
+        "transactions_sl": lambda: silver_loans(loans),
+        "aggLoanTrx": lambda: loan_detail(silver_loans(loans), silver_drivers(drivers)),
+        "feature_loan_trx": lambda: features_from_state(loan_feature_state(silver_loans(loans), risk_sums(silver_drivers(drivers)))),
+    }[name]()
+    return spark.createDataFrame([], made.select(*TABLE_COLUMNS[name]).schema)
+
+
 class Medallion:
     """The lending load over one table store."""
 
@@ -123,24 +167,28 @@ class Medallion:
                 upsert_drivers_by_month(lake, "driver_sl", lake.read("driver_bz"),
                                         lake.read_batch("driver_bz", loaded.batch))
         if lake.exists("transactions_bz"):
-            lake.overwrite("transactions_sl", silver_loans(lake.read("transactions_bz")))
+            lake.overwrite("transactions_sl", silver_loans(self.without_withdrawn(lake.read("transactions_bz"))))
 
     def load_gold(self) -> None:
         lake = self.lake
         if not lake.exists("transactions_sl"):
             return
-        loans = lake.read("transactions_sl")
-        risk = lake.read("driver_sl").select(*SILVER_DRIVER) if lake.exists("driver_sl") else None
-        detail = null_risk(loans) if risk is None else loan_detail(loans, risk)
-        lake.overwrite("aggLoanTrx", detail)
-        lake.overwrite("feature_loan_trx", gold_features(lake.read("aggLoanTrx")))
+        loans, risk = lake.read("transactions_sl"), self.table("driver_sl")
+        lake.overwrite("aggLoanTrx", loan_detail(loans, risk))
+        lake.overwrite("feature_loan_trx", features_from_state(loan_feature_state(loans, risk_sums(risk))))
+
+    def without_withdrawn(self, loans: DataFrame) -> DataFrame:
+        """Loan rows (with InputFile) without those of withdrawn files."""
+        if not self.lake.exists(WITHDRAWN_FILES):
+            return loans
+        return loans.join(broadcast_if_small(self.lake.read(WITHDRAWN_FILES)), "InputFile", "left_anti").select(*loans.columns)
 
     def up_to_date(self) -> bool:
-        """True when gold was built after the last change to any bronze table."""
+        """True when gold was built after the last change to any bronze table, withdrawn files included."""
         gold = self.lake.updated_at("feature_loan_trx")
         if gold is None:
             return False
-        bronze = [self.lake.updated_at(t) for t in BRONZE_TABLES.values()]
+        bronze = [self.lake.updated_at(t) for t in [*BRONZE_TABLES.values(), WITHDRAWN_FILES]]
         return all(b is None or b <= gold for b in bronze)
 
     def run(self, feeds: Mapping[str, Feed], land: bool = True) -> dict[str, LoadResult]:
@@ -169,8 +217,15 @@ class Medallion:
         return silver is not None and (bronze is None or bronze <= silver) and not half_written(self.lake, "driver_sl")
 
     def table(self, name: str, pinned: bool = False) -> DataFrame:
-        """A written table with its published columns (``pinned``: as it stands now, see ``Lake.pinned``)."""
+        """A table with its published columns (``pinned``: as it stands now, see ``Lake.pinned``).
+
+        A table that nothing was loaded into is empty.
+        """
+        if not self.lake.exists(name):
+            return empty_table(self.lake.spark, name)
         df = self.lake.pinned(name) if pinned else self.lake.read(name)
+        if name == "transactions_bz":
+            df = self.without_withdrawn(df)
         if name == "load_watermarks":
             return df.select("process_name", df["watermark_time"].cast("timestamp").alias("watermark_time"))
         return df.select(*TABLE_COLUMNS[name])

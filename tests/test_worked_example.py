@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from loanlake.plans.bronze import type_driver_lines, type_loan_lines
-from loanlake.plans.gold import gold_features, loan_detail
+from loanlake.operators.features import features_from_state
+from loanlake.plans.gold import loan_feature_state, risk_sums
 from loanlake.plans.silver import silver_drivers, silver_loans
 
 from .conftest import rows
@@ -35,7 +36,7 @@ def test_worked_example_features(spark):
     drivers, loans = feeds(spark)
     risk = silver_drivers(type_driver_lines(drivers))
     assert [r.flag for r in risk.orderBy("customer_id", "date").collect()] == ["True", "False", "False", "False"]
-    features = gold_features(loan_detail(silver_loans(type_loan_lines(loans)), risk))
+    features = features_from_state(loan_feature_state(silver_loans(type_loan_lines(loans)), risk_sums(risk)))
     got = rows(features.select("category", "Total_loan_amount", "Avg_loan_amount", "Total_current_debt",
                                "Avg_interest_rate", "Max_interest_rate", "Min_interest_rate",
                                "Avg_health_score", "Avg_monthly_salary"))
