@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..plans.bookmarks import normalize_bookmarks
 from ..plans.bronze import type_customer_lines, type_driver_lines, type_loan_lines
 from ..plans.silver import current_customers, silver_drivers, silver_loans
+from ..schemas import FILE_MODIFIED, INPUT_FILE, LOAN_REGISTER_FEED
 from ..sources.feeds import read_feed_table, read_table
 
 
@@ -22,6 +24,12 @@ def customer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed_table(spark, tables_dir, "customer_feed")
 
 
+def register_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines of the loan register, whose loans have an id."""
+    return read_table(spark, tables_dir, "loan_register_feed").select(
+        *LOAN_REGISTER_FEED, INPUT_FILE, F.col(FILE_MODIFIED).cast("timestamp").alias(FILE_MODIFIED))
+
+
 def stored_bookmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_bookmarks(read_table(spark, tables_dir, "load_watermarks"))
 
@@ -30,6 +38,11 @@ def customer_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "customer_source")
 
 
+def signups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contact details as visitors typed them into the web page."""
+    return read_table(spark, tables_dir, "online_signups")
+
+
 def loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver loans over every landed loan line."""
     return silver_loans(type_loan_lines(loan_lines(spark, tables_dir)))

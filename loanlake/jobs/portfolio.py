@@ -121,18 +121,23 @@ def loan_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loans.join(history, same_day, "left").drop("borrower", "day", "currency")
 
 
+def contact_details(customers: DataFrame) -> DataFrame:
+    """(customer_id, contact): each customer's email, address and phone in the form in which they are compared."""
+    contact = F.explode(F.array(
+        F.concat(F.lit("email:"), F.nullif(F.lower(F.trim("email")), F.lit(""))),
+        F.concat(F.lit("address:"), F.nullif(F.lower(F.trim("customer_address")), F.lit(""))),
+        F.concat(F.lit("phone:"), F.nullif(F.replace("phone_number", F.lit(" "), F.lit("")), F.lit(""))),
+    ))
+    return customers.select("customer_id", contact.alias("contact")).where("contact is not null")
+
+
 def connected_customers(customers: DataFrame) -> DataFrame:
     """(customer_id, group_id) of customers linked, directly or through others, by a shared email, phone or address.
 
     Customers that share nothing are left out.  Each shared contact links its
     customers to the least of them, not all to each other.
     """
-    contact = F.explode(F.array(
-        F.concat(F.lit("email:"), F.nullif(F.lower(F.trim("email")), F.lit(""))),
-        F.concat(F.lit("address:"), F.nullif(F.lower(F.trim("customer_address")), F.lit(""))),
-        F.concat(F.lit("phone:"), F.nullif(F.replace("phone_number", F.lit(" "), F.lit("")), F.lit(""))),
-    ))
-    contacts = stored(customers.select("customer_id", contact.alias("contact")).where("contact is not null"), "contacts")
+    contacts = stored(contact_details(customers), "contacts")
     shared = contacts.groupBy("contact").agg(F.min("customer_id").alias("least"), F.max("customer_id").alias("most"))
     links = split_hot_join(contacts, shared.where("least != most").drop("most"), "contact", "inner")
     return connected_components(links.select("customer_id", "least")).withColumnsRenamed(

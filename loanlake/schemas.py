@@ -17,6 +17,9 @@ CUSTOMER_FEED = ["customerId", "firstName", "lastName", "phone", "email", "gende
 DRIVER_FEED = ["date", "customerId", "monthly_salary", "health_score", "current_debt", "category"]
 LOAN_FEED = ["date", "customerId", "paymentPeriod", "loanAmount", "currencyType", "evaluationChannel", "interest_rate"]
 
+# Loans of the second lending system: a loan id, then the loan feed's columns.
+LOAN_REGISTER_FEED = ["loan_id", *LOAN_FEED]
+
 FEED_COLUMNS = {
     "customer_feed": CUSTOMER_FEED,
     "driver_feed": DRIVER_FEED,
