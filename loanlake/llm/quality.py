@@ -1,14 +1,21 @@
 """Quality scores learned from trusted positives and unlabelled text.
 
 Good documents are known, bad ones are not: the rest of the corpus is a mixture
-of both.  A logistic model is fitted on the non-negative unbiased risk
+of both.  A linear model is fitted on the non-negative unbiased risk
 
     prior * E_good[loss(+)] + max(0, E_all[loss(-)] - prior * E_good[loss(-)])
 
-where `prior` is the share of good documents in the corpus.  Inputs are the
-frequencies of neighbouring character classes (letters by case, digits, white
-space and single punctuation marks), which tell prose from listings, shouting
-and symbol noise in any language.
+where `prior` is the share of good documents in the corpus.  With the squared
+loss its minimum follows from means of products of the inputs, so every
+unlabelled document counts, each task adds up its own, and only the sums leave
+the tasks.  The ridge is raised as far as the second term needs to stay above
+zero, but for its sampling error.  The prior itself is estimated from the scores: it is at most the share
+of all documents above a score divided by that of good ones which that score
+did not learn from.
+
+Inputs are the frequencies of neighbouring character classes (letters by case,
+digits, white space and single punctuation marks), which tell prose from
+listings, shouting and symbol noise in any language.
 """
 
 from __future__ import annotations
@@ -17,15 +24,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.llm.shared import slices
+from loanlake.sources.lake import stored
 
-#: Most rows of good and of unlabelled text that the model is fitted on.
-GOOD_ROWS, MIXED_ROWS = 5_000, 8_000
+#: Most labelled good rows that the model is fitted on; the unlabelled ones are all used.
+GOOD_ROWS = 5_000
 _MARKS = b".,;:!?'\"()-|#*$%&/<>=_"
 _CLASSES = 7 + len(_MARKS)
+_INPUTS = _CLASSES**2 + 1
 _CLASS = np.zeros(256, np.int64)
 _CLASS[128:] = 1
 for _i, _bytes in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n"), 2):
@@ -36,7 +47,7 @@ for _i, _byte in enumerate(_MARKS, 7):
 
 def text_features(texts: list[bytes | None]) -> np.ndarray:
     """Square roots of the frequencies of neighbouring character classes, and a constant."""
-    rows = np.zeros((len(texts), _CLASSES**2 + 1), np.float32)
+    rows = np.zeros((len(texts), _INPUTS), np.float32)
     rows[:, -1] = 1
     for row, text in zip(rows, texts):
         if text:
@@ -45,32 +56,52 @@ def text_features(texts: list[bytes | None]) -> np.ndarray:
     return rows
 
 
-def fit_positive_unlabelled(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 400, rate: float = 0.1, decay: float = 1e-5) -> np.ndarray:
-    """Weights of a logistic model that minimise the non-negative risk (Adam, all rows per step)."""
-    weights = np.zeros(good.shape[1], np.float64)
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, steps + 1):
-        of_good, of_mixed = (1 / (1 + np.exp(-(rows @ weights.astype(rows.dtype)))) for rows in (good, mixed))
-        negative = -np.log1p(-np.clip(of_mixed, 0, 1 - 1e-6)).mean() + prior * np.log1p(-np.clip(of_good, 0, 1 - 1e-6)).mean()
-        slope_negative = of_mixed @ mixed / len(mixed) - prior * (of_good @ good) / len(good)
-        if negative >= 0:
-            slope = prior * ((of_good - 1) @ good) / len(good) + slope_negative
-        else:  # the model has learned single rows by heart: step back
-            slope = -slope_negative
-        slope = slope + decay * weights
-        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return weights
+def _features(batch: pa.RecordBatch) -> np.ndarray:
+    return text_features(batch["text"].cast(pa.binary()).to_pylist())
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        rows = text_features(batch["text"].cast(pa.binary()).to_pylist())
-        yield pa.record_batch({"good": batch["good"], "features": pa.array([r.tobytes() for r in rows], pa.binary())})
+def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums over a task's texts of the products of any two inputs, one row of the matrix per record."""
+    total = np.zeros((_INPUTS, _INPUTS))
+    for batch in batches:
+        for part in slices(iter([batch]), "text"):
+            rows = _features(part).astype(np.float64)
+            total += rows.T @ rows
+    if total[-1, -1]:
+        yield pa.record_batch({"input": np.arange(_INPUTS), "sums": pa.FixedSizeListArray.from_arrays(total.ravel(), _INPUTS).cast(pa.list_(pa.float64()))})
 
 
-def _scores(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-(text_features(batch["text"].cast(pa.binary()).to_pylist()) @ weights)))
+def summed_products(texts: DataFrame) -> np.ndarray:
+    """Sums over all texts of the products of any two inputs; the last input is 1, so the last value is their number."""
+    sums = texts.select("text").mapInArrow(_products, "input long, sums array<double>").groupBy("input").agg(
+        vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")).orderBy("input").toArrow()
+    if not sums.num_rows:
+        return np.zeros((_INPUTS, _INPUTS))
+    return np.asarray(sums["sums"].combine_chunks().flatten()).reshape(_INPUTS, _INPUTS)
+
+
+def likeness(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
+    """Weights whose score tells how much denser good documents are at a text than all documents are.
+
+    `good` and `mixed` are summed products.  `prior` times that score minimises
+    the risk.  The ridge starts at one document's weight among all and grows
+    until the estimated risk on bad documents is not negative, less the
+    sampling error of the good ones.
+    """
+    ridge, error = 1 / mixed[-1, -1], good[-1, -1] ** -0.5
+    good, mixed = good / good[-1, -1], mixed / mixed[-1, -1]
+    while True:
+        weights = np.linalg.solve(mixed + ridge * np.eye(len(mixed)), good[-1])
+        if prior**2 * (weights @ mixed @ weights - prior * (weights @ good @ weights)) >= -error or ridge > 1:
+            return weights
+        ridge *= 10
+
+
+def estimated_prior(good: np.ndarray, mixed_counts: np.ndarray, cuts: np.ndarray) -> float:
+    """Share of good documents, from the good ones' scores and how many documents reach each cut."""
+    rows = mixed_counts[0]
+    reached = np.array([(good >= cut).mean() for cut in cuts])
+    return float(min(1.0, ((mixed_counts / rows + rows**-0.5) / np.maximum(reached, 1e-9)).min()))
 
 
 def learns(doc_id: Column) -> Column:
@@ -78,27 +109,47 @@ def learns(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")), F.lit(0)) % 5 != 0
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, good_rows: int = GOOD_ROWS, mixed_rows: int = MIXED_ROWS) -> np.ndarray:
-    """Fit the model on documents (doc_id, text) and labels (doc_id, quality 0 or 1).
+def _scores(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
+    return np.clip(_features(batch) @ weights, 0, 1)
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, good_rows: int = GOOD_ROWS) -> np.ndarray:
+    """Fit the model on documents (doc_id, text) and labels (doc_id, quality 1 for good ones).
 
-    Held-out rows are not used.  The good rows are those labelled 1, the mixed
-    ones any document, each sampled by a hash to the given number.  The prior
-    is the share of 1 among the labels, which are taken to mark documents at
-    random.  Without any good row every score is one half.
+    Held-out rows are not used, nor are labels other than 1.  At most about
+    `good_rows` good rows are, sampled by a hash of doc_id; of the others, all.
+    With fewer than two good rows every score is one half.
     """
     docs = docs.select("doc_id", "text").where(learns(F.col("doc_id")))
-    labels = labels.where("quality is not null").where(learns(F.col("doc_id"))).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    rows, good, labelled = docs.count(), *labels.agg(F.coalesce(F.sum("quality"), F.lit(0)), F.count("*")).first()
+    labels = labels.where("quality = 1").where(learns(F.col("doc_id"))).select("doc_id").distinct()
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    chosen = labels.where("quality = 1").where(draw < good_rows / max(1, good)).select("doc_id").hint("shuffle_hash")
-    sample = docs.join(chosen, "doc_id").select("text", F.lit(True).alias("good")).union(
-        docs.where(draw < mixed_rows / max(1, rows)).select("text", F.lit(False)))
-    table = sample.mapInArrow(_features, "good boolean, features binary").toArrow()
-    is_good = np.array(table["good"], bool)
-    features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(-1, _CLASSES**2 + 1)
-    if not is_good.any() or is_good.all():
-        return np.zeros(_CLASSES**2 + 1)
-    return fit_positive_unlabelled(features[is_good], features[~is_good], good / labelled)
+    chosen = labels.where(draw < good_rows / max(1, labels.count()))
+    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)) == 0
+    trusted = stored(docs.join(chosen.hint("shuffle_hash"), "doc_id").select("text", half.alias("half")), "good-documents")
+    learned, other = (summed_products(trusted.where(part)) for part in ("half", "not half"))
+    if not learned[-1, -1] or not other[-1, -1]:
+        return np.append(np.zeros(_INPUTS - 1), 0.5)
+    mixed = summed_products(docs)
+    weights = likeness(learned, mixed, 0.0)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield pa.record_batch({"score": pa.array(_features(batch) @ weights, pa.float64())})
+
+    of_good = np.asarray(trusted.where("not half").select("text").mapInArrow(score, "score double").toArrow()["score"])
+    # Cuts that all down to one tenth of the good documents reach, and one that all documents do.
+    cuts = np.append(-np.inf, np.quantile(of_good, np.linspace(0, 0.9, 91)))
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(cuts), np.int64)
+        for batch in batches:
+            for part in slices(iter([batch]), "text"):
+                counts += (_features(part) @ weights >= cuts[:, None]).sum(1)
+        yield pa.record_batch({"cut": np.arange(len(cuts)), "documents": counts})
+
+    counts = docs.select("text").mapInArrow(reach, "cut long, documents long").groupBy("cut").agg(F.sum("documents").alias("documents")).orderBy("cut").toArrow()
+    prior = estimated_prior(of_good, np.asarray(counts["documents"]), cuts)
+    return prior * likeness(learned + other, mixed, prior)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -121,7 +172,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The documents that the model does not reject, with all their columns."""
+    """The documents that score `threshold` or more, with all their columns.
+
+    A null text counts as empty, and empty texts share one score, so they all
+    stay or all go.  Repeated rows are judged alike.
+    """
     weights = fit_quality(docs, labels)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
