@@ -8,6 +8,9 @@ result code, checksum, location, offset and file name before the length.
 The conversion gives each record a WARC id made from what it holds, its date in
 WARC form and a SHA-256 of the payload.  Of records with equal payloads the
 earliest stays a response; the others become revisits that refer to it.
+
+Contents are bytes throughout: pages in any encoding and images come out as
+they went in.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Header fields by ARC version.
@@ -29,7 +32,7 @@ ARC_FIELDS = {
     "2": ("url", "ip", "date", "content_type", "result_code", "checksum", "location", "offset", "filename", "length"),
 }
 _NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
-_RECORDS = "record_id string, url string, ip string, date string, content_type string, http string, payload string, digest string, length long"
+_RECORDS = "record_id string, url string, ip string, date string, content_type string, http binary, payload binary, digest string, length long"
 _BREAK = "\r\n\r\n"
 
 
@@ -64,8 +67,8 @@ def _parse(with_payload: bool):
                     http, found, payload = block.partition(_BREAK.encode()) if block.startswith(b"HTTP/") else (b"", b"", block)
                     digest = hashlib.sha256(payload).hexdigest()
                     made = uuid.uuid5(_NAMESPACE, " ".join((header["url"], header["date"], hashlib.sha256(http).hexdigest(), digest)))
-                    rows.append((f"<urn:uuid:{made}>", header["url"], header["ip"], header["date"], header["content_type"], http.decode("utf-8", "replace"),
-                                 payload.decode("utf-8", "replace") if with_payload else None, digest, len(payload)))
+                    rows.append((f"<urn:uuid:{made}>", header["url"], header["ip"], header["date"], header["content_type"], http,
+                                 payload if with_payload else None, digest, len(payload)))
                     if len(rows) == 1000:
                         yield _record_batch(rows)
                         rows = []
@@ -75,32 +78,36 @@ def _parse(with_payload: bool):
 
 
 def _record_batch(rows: list[tuple]) -> pa.RecordBatch:
-    names = [pair.split()[0] for pair in _RECORDS.split(", ")]
+    kinds = {"string": pa.string(), "binary": pa.binary(), "long": pa.int64()}
+    names, types = zip(*(pair.split() for pair in _RECORDS.split(", ")))
     columns = list(zip(*rows)) or [()] * len(names)
-    return pa.record_batch([pa.array(c, pa.int64() if n == "length" else pa.string()) for n, c in zip(names, columns)], names=names)
+    return pa.record_batch([pa.array(c, kinds[t]) for t, c in zip(types, columns)], names=names)
 
 
-def convert_arcs(spark: SparkSession, arcs: str, warcs: str, least_bytes: int = 100) -> None:
+def convert_arcs(spark: SparkSession, arcs: str, warcs: str, least_bytes: int = 100, order: Column | None = None) -> None:
     """Convert all ARC files in folder `arcs`, plain or gzipped, to gzipped WARC files in new folder `warcs`.
 
-    Payloads must be UTF-8 text; other bytes are replaced.  Payloads under
-    `least_bytes` are never revisits.  Of equal payloads the record with the
-    earliest date stays a response, ties going to the smallest record id; equal
-    records (same url, date, headers and payload) share an id and all stay.
+    Payloads under `least_bytes` are never revisits.  Of equal payloads the
+    record with the earliest date stays a response, or the one least by
+    `order` (over url, ip, date, content_type and http); ties go to the
+    smallest record id.  Equal records (same url, date, headers and payload)
+    share an id and all stay.  Without files the new folder holds no record.
     A file is read as a whole by one task, as ARC files are of limited size.
     """
     files = spark.read.format("binaryFile").load(arcs).select("content")
-    narrow = files.mapInArrow(_parse(False), _RECORDS).where(F.col("length") >= least_bytes)
-    first = narrow.groupBy("digest").agg(F.min(F.struct("date", "record_id", "url")).alias("first"), F.count("*").alias("records")).where("records > 1")
-    records = files.mapInArrow(_parse(True), _RECORDS).join(first.drop("records").hint("shuffle_hash"), "digest", "left")
-    revisit = (F.col("length") >= least_bytes) & (F.col("first.record_id") != F.col("record_id"))
-    revisit = F.coalesce(revisit, F.lit(False))
+    # Revisits are found on rows without payloads; the payloads then meet them by record id, however many are equal.
+    narrow = files.mapInArrow(_parse(False), _RECORDS).where(F.col("length") >= least_bytes).select(
+        "digest", F.struct((F.col("date") if order is None else order).alias("order"), "record_id", "url", "date").alias("record"))
+    first = narrow.groupBy("digest").agg(F.min("record").alias("first"), F.count("*").alias("records")).where("records > 1")
+    revisits = narrow.join(first, "digest").where("record.record_id != first.record_id").select("record.record_id", "first").dropDuplicates(["record_id"])
+    records = files.mapInArrow(_parse(True), _RECORDS).join(revisits.hint("shuffle_hash"), "record_id", "left")
+    revisit = F.isnotnull("first")
 
     def date(column: str):
         return F.regexp_replace(column, r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
 
-    is_http = F.col("http") != ""
-    block = F.concat(F.when(is_http, F.concat("http", F.lit(_BREAK))).otherwise(""), F.when(revisit, "").otherwise(F.col("payload")))
+    is_http, nothing = F.octet_length("http") > 0, F.lit(b"")
+    block = F.concat(F.when(is_http, F.concat("http", F.lit(_BREAK.encode()))).otherwise(nothing), F.when(revisit, nothing).otherwise(F.col("payload")))
     lines = [
         F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").when(is_http, "response").otherwise("resource")),
         F.concat(F.lit("WARC-Record-ID: "), "record_id"), F.concat(F.lit("WARC-Date: "), date("date")),
@@ -112,7 +119,9 @@ def convert_arcs(spark: SparkSession, arcs: str, warcs: str, least_bytes: int =
         F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string")),
     ]
     # Spark's text writer ends each record with the two line breaks that WARC asks for.
-    text = records.withColumn("block", block).select(F.concat(F.concat_ws("\r\n", *lines), F.lit(_BREAK), "block").alias("value"))
+    # A string made from bytes keeps them, so it writes them unchanged.
+    head = F.encode(F.concat(F.concat_ws("\r\n", *lines), F.lit(_BREAK)), "UTF-8")
+    text = records.withColumn("block", block).select(F.concat(head, "block").cast("string").alias("value"))
     text.write.option("lineSep", _BREAK).option("compression", "gzip").text(warcs)
 
 

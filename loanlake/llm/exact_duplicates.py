@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.llm.shared import unused_name
+
 #: Bytes of distinct text that one hash table may hold.
 TABLE_BYTES = 64 << 20
 #: Spill files at each level of partitioning.
@@ -134,10 +136,14 @@ def exact_duplicate_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> D
 
 
 def distinct_documents(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """The documents with one row per text, that of the largest doc_id, and all their columns."""
-    groups = _groups(docs, table_bytes).select(F.struct("text_sha256", "keep_id", "keep_rows").alias("copies_of"))
-    stays = (_digest() == F.col("copies_of.text_sha256")) & F.col("doc_id").eqNullSafe(F.col("copies_of.keep_id"))
+    """The documents with one row per text, that of the largest doc_id, and all their columns.
+
+    A null text counts as empty, so of all empty texts one row stays.
+    """
+    copies = unused_name(docs, "copies_of")
+    groups = _groups(docs, table_bytes).select(F.struct("text_sha256", "keep_id", "keep_rows").alias(copies))
+    stays = (_digest() == F.col(f"{copies}.text_sha256")) & F.col("doc_id").eqNullSafe(F.col(f"{copies}.keep_id"))
     kept = docs.join(groups.hint("shuffle_hash"), stays)
     # Rows that repeat both id and text are few; only they need a comparison with each other.
-    repeated = kept.where("copies_of.keep_rows > 1").dropDuplicates(["copies_of"])
-    return kept.where("copies_of.keep_rows = 1").union(repeated).select(*[docs[name] for name in docs.columns])
+    repeated = kept.where(F.col(f"{copies}.keep_rows") > 1).dropDuplicates([copies])
+    return kept.where(F.col(f"{copies}.keep_rows") == 1).union(repeated).select(*[docs[name] for name in docs.columns])

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlake.llm.shared import row_key
+from loanlake.llm.shared import row_key, unused_name
 from loanlake.sources.lake import stored
 
 #: Newton steps at most, and the share of a target at which they stop.
@@ -183,6 +183,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), total:
 
 def repeat_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus itself: each document as often as the mix takes it, with its own columns."""
-    mixed = mixed_documents(docs, **settings)
+    own = unused_name(docs, "mix")  # a column of the documents that is called mix stays
+    mixed = mixed_documents(docs.withColumnRenamed("mix", own), **settings)
     repeated = mixed.where("mix.copies > 0").withColumn("mix", F.explode(F.sequence(F.lit(1), F.col("mix.copies").cast("int"))))
-    return repeated.drop("mix")
+    return repeated.drop("mix").withColumnRenamed(own, "mix") if own != "mix" else repeated.drop("mix")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.operators.components import connected_components
-from loanlake.llm.shared import Words, mix, offsets, row_key, sequence_hashes, slices
+from loanlake.llm.shared import Words, mix, offsets, row_key, sequence_hashes, slices, unused_name
 from loanlake.sources.lake import stored
 
 #: Permutations; each gives two signature values.
@@ -206,8 +206,9 @@ def one_per_group(docs: DataFrame, shingle: int = 5, percent: int = 80, chunk: i
 
     Texts without words all stay, as do rows that repeat both doc_id and text.
     """
+    row = unused_name(docs, "kept_row")
     placed = _placed(docs, shingle, percent, chunk)
     # A text without words is a group of its own.
-    kept = placed.groupBy(F.isnull("component"), F.coalesce("component", "row")).agg(F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("kept_row"))
+    kept = placed.groupBy(F.isnull("component"), F.coalesce("component", "row")).agg(F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "row")).alias(row))
     key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return docs.join(kept.select("kept_row").distinct().hint("shuffle_hash"), key == F.col("kept_row"), "left_semi")
+    return docs.join(kept.select(row).distinct().hint("shuffle_hash"), key == F.col(row), "left_semi")

@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text that one numpy pass works on; bounds a Python worker's memory.
@@ -23,6 +23,14 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*columns)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, or what it takes to tell it from the table's own columns."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the column's text in each piece is at most `limit` bytes, or one row."""
     for batch in batches:

@@ -44,3 +44,23 @@ def test_truncated_file_is_an_error(spark, scratch):
         f.write(arc(1, [("http://a/", "20020101000000", b"x" * 50)])[:-20])
     with pytest.raises(Exception, match="cut short"):
         convert_arcs(spark, f"{scratch}/arcs", f"{scratch}/warcs")
+
+
+def test_bytes_of_any_kind_stay_and_repeated_records_share_an_id(spark, scratch):
+    os.makedirs(f"{scratch}/arcs")
+    http = b"HTTP/1.1 200 OK\r\nX-N: %d\r\n\r\n"
+    # Made up: a Latin-1 page, the start of an image, and a record that was written twice.
+    latin, image, page = "für später ".encode("latin-1") * 20, bytes(range(256)) * 3, b"page " * 50
+    records = [("http://a/", "20020101000000", http % 1 + latin), ("http://b/", "20020101000000", http % 2 + image), *[("http://c/", "20020101000000", http % 3 + page)] * 2]
+    with open(f"{scratch}/arcs/one.arc", "wb") as f:
+        f.write(arc(1, records))
+    convert_arcs(spark, f"{scratch}/arcs", f"{scratch}/warcs")
+    rows = read_warcs(spark, f"{scratch}/warcs").collect()
+    assert sorted((r.http.partition("X-N: ")[2], r.record_type, r.digest, r.length) for r in rows) == sorted(
+        (str(n), "response", hashlib.sha256(p).hexdigest(), len(p)) for n, p in ((1, latin), (2, image), (3, page), (3, page)))
+
+
+def test_no_files(spark, scratch):
+    os.makedirs(f"{scratch}/arcs")
+    convert_arcs(spark, f"{scratch}/arcs", f"{scratch}/warcs")
+    assert read_warcs(spark, f"{scratch}/warcs").count() == 0

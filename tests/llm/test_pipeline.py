@@ -7,6 +7,7 @@ import numpy as np
 import corpus_pipeline
 from loanlake.llm.exact_duplicates import distinct_documents
 from loanlake.llm.language import identify_languages
+from loanlake.llm.mixing import repeat_documents
 from loanlake.llm.near_duplicates import one_per_group
 from loanlake.llm.quality import good_documents, quality_scores
 
@@ -57,3 +58,13 @@ def test_kept_rows_of_both_kinds_of_duplicates(spark):
     near = one_per_group(df)
     assert near.columns == df.columns and Counter(r.doc_id for r in near.collect()) == {1: 1, 4: 1, 5: 1}
     assert good_documents(df, spark.createDataFrame([], "doc_id long, quality int")).count() == len(rows)
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["copies_of", "kept_row", "mix"]
+    rows = [(i, f"a b c d e f g {i // 2}", f"s{i % 2}", "w", "x", "y", "z") for i in range(20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"`{n}` string" for n in names) + ", more string")
+    for stage in (distinct_documents, one_per_group, repeat_documents):
+        got = stage(df)
+        assert got.columns == df.columns
+        assert {tuple(r)[3:] for r in got.collect()} == {("w", "x", "y", "z")}
