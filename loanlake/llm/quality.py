@@ -34,6 +34,8 @@ from loanlake.sources.lake import stored
 
 #: Most labelled good rows that the model is fitted on; the unlabelled ones are all used.
 GOOD_ROWS = 5_000
+#: Texts whose inputs a task holds at once.
+PART_ROWS = 500
 _MARKS = b".,;:!?'\"()-|#*$%&/<>=_"
 _CLASSES = 7 + len(_MARKS)
 _INPUTS = _CLASSES**2 + 1
@@ -56,6 +58,13 @@ def text_features(texts: list[bytes | None]) -> np.ndarray:
     return rows
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that neither the texts nor their inputs take much memory at once."""
+    for batch in slices(batches, "text"):
+        for first in range(0, len(batch), PART_ROWS):
+            yield batch.slice(first, PART_ROWS)
+
+
 def _features(batch: pa.RecordBatch) -> np.ndarray:
     return text_features(batch["text"].cast(pa.binary()).to_pylist())
 
@@ -63,10 +72,9 @@ def _features(batch: pa.RecordBatch) -> np.ndarray:
 def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums over a task's texts of the products of any two inputs, one row of the matrix per record."""
     total = np.zeros((_INPUTS, _INPUTS))
-    for batch in batches:
-        for part in slices(iter([batch]), "text"):
-            rows = _features(part).astype(np.float64)
-            total += rows.T @ rows
+    for part in _parts(batches):
+        rows = _features(part).astype(np.float64)
+        total += rows.T @ rows
     if total[-1, -1]:
         yield pa.record_batch({"input": np.arange(_INPUTS), "sums": pa.FixedSizeListArray.from_arrays(total.ravel(), _INPUTS).cast(pa.list_(pa.float64()))})
 
@@ -133,7 +141,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, good_rows: int = GOOD_ROWS)
     weights = likeness(learned, mixed, 0.0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in _parts(batches):
             yield pa.record_batch({"score": pa.array(_features(batch) @ weights, pa.float64())})
 
     of_good = np.asarray(trusted.where("not half").select("text").mapInArrow(score, "score double").toArrow()["score"])
@@ -142,9 +150,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, good_rows: int = GOOD_ROWS)
 
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(cuts), np.int64)
-        for batch in batches:
-            for part in slices(iter([batch]), "text"):
-                counts += (_features(part) @ weights >= cuts[:, None]).sum(1)
+        for part in _parts(batches):
+            counts += (_features(part) @ weights >= cuts[:, None]).sum(1)
         yield pa.record_batch({"cut": np.arange(len(cuts)), "documents": counts})
 
     counts = docs.select("text").mapInArrow(reach, "cut long, documents long").groupBy("cut").agg(F.sum("documents").alias("documents")).orderBy("cut").toArrow()
@@ -164,7 +171,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     weights = fit_quality(docs, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in _parts(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(_scores(batch, weights), pa.float64())})
 
     scored = docs.mapInArrow(score, f"doc_id {kind}, score double")
@@ -180,7 +187,7 @@ def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     weights = fit_quality(docs, labels)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in _parts(batches):
             yield batch.filter(pa.array(_scores(batch, weights) >= threshold))
 
     return docs.mapInArrow(keep, docs.schema)
