@@ -82,7 +82,7 @@ def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def summed_products(texts: DataFrame) -> np.ndarray:
     """Sums over all texts of the products of any two inputs; the last input is 1, so the last value is their number."""
     sums = texts.select("text").mapInArrow(_products, "input long, sums array<double>").groupBy("input").agg(
-        vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")).orderBy("input").toArrow()
+        vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")).toArrow().sort_by("input")
     if not sums.num_rows:
         return np.zeros((_INPUTS, _INPUTS))
     return np.asarray(sums["sums"].combine_chunks().flatten()).reshape(_INPUTS, _INPUTS)
@@ -154,7 +154,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, good_rows: int = GOOD_ROWS)
             counts += (_features(part) @ weights >= cuts[:, None]).sum(1)
         yield pa.record_batch({"cut": np.arange(len(cuts)), "documents": counts})
 
-    counts = docs.select("text").mapInArrow(reach, "cut long, documents long").groupBy("cut").agg(F.sum("documents").alias("documents")).orderBy("cut").toArrow()
+    counts = docs.select("text").mapInArrow(reach, "cut long, documents long").groupBy("cut").agg(F.sum("documents").alias("documents")).toArrow().sort_by("cut")
     prior = estimated_prior(of_good, np.asarray(counts["documents"]), cuts)
     return prior * likeness(learned + other, mixed, prior)
 
