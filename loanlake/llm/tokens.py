@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from loanlake.llm.shared import offsets, slices
 
 #: Distinct pieces that a worker remembers, about 200 bytes each; it starts anew beyond them.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 #: Bytes of text cut into pieces at a time.
 _SLICE = 8 << 20
 #: How tokenizers that drop white space part words, digits and marks.
