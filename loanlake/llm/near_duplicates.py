@@ -9,6 +9,8 @@ gathered into groups, and links are confirmed on full shingle sets there:
 * A group is compared in chunks.  Members linked to the group's hub document
   are known to be connected, so only the others are compared with every chunk;
   a group of many copies of one text costs one comparison per copy.
+* Inside a chunk, a document is compared only with those it shares a band with
+  and is not connected to yet.
 """
 
 from __future__ import annotations
@@ -25,11 +27,11 @@ from loanlake.llm.shared import Words, mix, offsets, row_key, sequence_hashes, s
 from loanlake.sources.lake import stored
 
 #: Permutations; each gives two signature values.
-PERMUTATIONS = 39
-#: Values in a band.  26 bands of 3 miss a pair of similarity 0.8 once in 10**7.
-BAND = 3
-#: Documents of a candidate group that one task compares.
-CHUNK = 1000
+PERMUTATIONS = 100
+#: Values in a band.  40 bands of 5 miss a pair of similarity 0.8 once in 10**7.
+BAND = 5
+#: Documents of a candidate group that one task compares, and their shingles, on average.
+CHUNK, CHUNK_SHINGLES = 1000, 4_000_000
 
 
 def shingle_sets(texts: list[bytes | None], shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,24 +89,44 @@ def _bands(values: np.ndarray) -> list[np.ndarray]:
     return bands
 
 
-def link_labels(flat: np.ndarray, counts: np.ndarray, percent: int, settled: np.ndarray, probes: np.ndarray) -> np.ndarray:
-    """A component label per set, by comparing each probe with every set.
+class Partners:
+    """Which sets share a band with a given one."""
+
+    def __init__(self, bands: np.ndarray, counts: np.ndarray):
+        _, self.bands = np.unique(bands, return_inverse=True)
+        self.ends = np.cumsum(counts)
+        self.sets = np.repeat(np.arange(len(counts)), counts)[np.argsort(self.bands, kind="stable")]
+        self.band_ends = np.cumsum(np.bincount(self.bands))
+
+    def of(self, index: int) -> np.ndarray:
+        own = self.bands[self.ends[index - 1] if index else 0:self.ends[index]].tolist()
+        return np.unique(np.concatenate([self.sets[:0], *(self.sets[self.band_ends[b - 1] if b else 0:self.band_ends[b]] for b in own)]))
+
+
+def link_labels(flat: np.ndarray, counts: np.ndarray, percent: int, settled: np.ndarray, probes: np.ndarray, partners: Partners) -> np.ndarray:
+    """A component label per set, by comparing each probe with its partners.
 
     `settled` sets are known to be connected with each other.  Two sets link
-    when 100 * intersection >= percent * union.
+    when 100 * intersection >= percent * union.  Partners that a probe is
+    connected to already are passed over.
     """
     _, ids = np.unique(flat, return_inverse=True)
     at, marked, label = offsets(counts), np.zeros(len(ids) + 1, bool), np.arange(len(counts))
     if settled.any():
         label[settled] = np.flatnonzero(settled)[0]
     for probe in np.flatnonzero(probes).tolist():
-        own = ids[at[probe]:at[probe] + counts[probe]]
+        others = partners.of(probe)
+        others = others[label[others] != label[probe]]
+        if not len(others):
+            continue
+        own, sizes = ids[at[probe]:at[probe] + counts[probe]], counts[others]
         marked[own] = True
-        common = np.add.reduceat(marked[ids], at, dtype=np.int64)
+        of_others = ids[np.repeat(at[others] - offsets(sizes), sizes) + np.arange(sizes.sum())]
+        common = np.add.reduceat(marked[of_others], offsets(sizes), dtype=np.int64)
         marked[own] = False
-        linked = 100 * common >= percent * (counts + counts[probe] - common)
-        joined = np.unique(label[linked])
-        if len(joined) > 1:
+        linked = others[100 * common >= percent * (sizes + counts[probe] - common)]
+        if len(linked):
+            joined = np.unique(np.append(label[linked], label[probe]))
             label[np.isin(label, joined)] = joined[0]
     return label
 
@@ -119,13 +141,15 @@ def _compare(shingle: int, percent: int):
         keys = table["set_key"].to_numpy()
         flat, counts = shingle_sets(table["text"].cast(pa.binary()).to_pylist(), shingle)
         settled, probes = table["settled"].to_numpy(), table["probe"].to_numpy()
+        bands = table["bands"].combine_chunks()
+        partners = Partners(bands.flatten().to_numpy(), bands.value_lengths().to_numpy())
         if not settled.any() and not probes.any():
-            # What links to the first set (the hub, if any) is connected; the rest is compared with all.
+            # What links to the first set (the hub, if any) is connected; the rest is compared with its partners.
             start = np.zeros(len(keys), bool)
             start[0] = True
-            settled = link_labels(flat, counts, percent, ~start & start, start) == 0
+            settled = link_labels(flat, counts, percent, ~start & start, start, partners) == 0
             probes = ~settled
-        label = link_labels(flat, counts, percent, settled, probes)
+        label = link_labels(flat, counts, percent, settled, probes, partners)
         return pa.table({"a": keys, "b": keys[label], "apart": label != label[0]})
 
     return compare
@@ -136,22 +160,23 @@ def _similar_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int,
     schema = "a long, b long, apart boolean"
     rows = sets.select("set_key", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count("*").alias("size")).where("low != high")
-    candidates = stored(rows.join(shared, "band").groupBy("set_key", "low").agg(F.sum("size").alias("weight")), "candidates")
-    groups = connected_components(candidates.select("set_key", "low"))
-    weights = candidates.groupBy("set_key").agg(F.sum("weight").alias("weight"))
-    members = groups.join(weights.withColumnRenamed("set_key", "node"), "node", "left")
-    sizes = members.groupBy("component").agg(F.count("*").alias("size"), F.max_by("node", F.struct("weight", "node")).alias("hub"))
-    chunks = F.ceil(F.col("size") / chunk).cast("int")
-    members = members.join(sizes, "component").select(
-        F.col("node").alias("set_key"), "component", chunks.alias("chunks"), (F.col("node") == F.col("hub")).alias("hub"),
-        F.pmod(F.xxhash64("node"), chunks).cast("int").alias("chunk"))
-    one_text = sets.groupBy("set_key").agg(F.min("row").alias("row"))
-    members = stored(members.join(one_text, "set_key"), "members")
+    # A set has at most as many bands as a signature, however many rows hold it.
+    candidates = stored(rows.join(shared, "band").groupBy("set_key").agg(
+        F.collect_set("band").alias("bands"), F.collect_set("low").alias("lows"), F.sum("size").alias("weight")), "candidates")
+    groups = connected_components(candidates.select("set_key", F.explode("lows").alias("low"))).withColumnRenamed("node", "set_key")
+    one_text = sets.groupBy("set_key").agg(F.min("row").alias("row"), F.min("n_shingles").alias("n_shingles"))
+    members = groups.join(candidates.drop("lows"), "set_key").join(one_text, "set_key")
+    sizes = members.groupBy("component").agg(
+        F.greatest(F.ceil(F.count("*") / chunk), F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES)).cast("int").alias("chunks"),
+        F.max_by("set_key", F.struct("weight", "set_key")).alias("hub"))
+    members = stored(members.join(sizes, "component").select(
+        "set_key", "component", "chunks", (F.col("set_key") == F.col("hub")).alias("hub"),
+        F.pmod(F.xxhash64("set_key"), "chunks").cast("int").alias("chunk"), "row", "bands"), "members")
     # Whole texts are shuffled once; later steps read the candidates' texts only.
     texts = stored(docs.join(members.hint("shuffle_hash"), "row").drop("row"), "texts")
     every_chunk = F.explode(F.expr("if(hub, sequence(0, chunks - 1), array(chunk))"))
     compared = stored(
-        texts.select("component", every_chunk.alias("chunk"), "set_key", "text", "hub", F.lit(False).alias("settled"), F.lit(False).alias("probe"))
+        texts.select("component", every_chunk.alias("chunk"), "set_key", "text", "bands", "hub", F.lit(False).alias("settled"), F.lit(False).alias("probe"))
         .groupBy("component", "chunk").applyInArrow(_compare(shingle, percent), schema), "links")
     links = compared.select("a", "b")
     # In groups of several chunks, what is not linked to the hub is compared with the other chunks too.
@@ -162,9 +187,9 @@ def _similar_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int,
     parts = apart.groupBy("component").agg(F.ceil(F.count("*") / chunk).cast("int").alias("parts"))
     apart = apart.join(parts, "component").select("set_key", F.pmod("part", "parts").cast("int").alias("part"))
     # Texts are met by set, not by component: one component may hold most of them.
-    places = members.drop("row").where("chunks > 1").join(parts, "component").join(apart, "set_key", "left")
-    placed = texts.select("set_key", "text").join(places, "set_key")
-    columns = ["component", "chunk", "part", "set_key", "text", F.lit(False).alias("hub")]
+    places = members.drop("row", "bands").where("chunks > 1").join(parts, "component").join(apart, "set_key", "left")
+    placed = texts.select("set_key", "text", "bands").join(places, "set_key")
+    columns = ["component", "chunk", "part", "set_key", "text", "bands", F.lit(False).alias("hub")]
     present = placed.withColumn("settled", F.isnull("part")).withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
     probing = placed.where("part is not null").withColumn("chunk", F.explode(F.expr("sequence(0, chunks - 1)")))
     again = (present.select(*columns, "settled", F.lit(False).alias("probe"))

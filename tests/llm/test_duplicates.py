@@ -5,6 +5,7 @@ import random
 import re
 
 from loanlake.operators.components import connected_components
+from loanlake.llm import near_duplicates
 from loanlake.llm.exact_duplicates import exact_duplicate_groups
 from loanlake.llm.near_duplicates import near_duplicate_groups
 
@@ -51,6 +52,15 @@ def test_near_duplicates_match_brute_force_in_one_chunk_and_in_many(spark):
         assert got == brute_force(docs, 4)
 
 
+def test_near_duplicates_of_long_texts_in_chunks_by_size(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CHUNK_SHINGLES", 5000)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in rng.choices(range(5000), k=3000)]
+    docs = [(i, " ".join(words[i * 40:] + [str(i)] * i)) for i in range(12)] + [(99, "a b c d e")]
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(frame(spark, docs)).collect()}
+    assert got == brute_force(docs, 5)
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = [(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (7, "other words"), (None, None)]
     got = sorted(map(str, near_duplicate_groups(frame(spark, rows)).collect()))
