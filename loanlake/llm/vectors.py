@@ -23,7 +23,7 @@ from loanlake.operators.components import connected_components
 from loanlake.sources.lake import stored
 
 #: Vectors in a top node on average, and top nodes at most; their centres reach the Spark driver.
-NODE_ROWS, TOP_NODES = 4096, 4096
+NODE_ROWS, TOP_NODES = 16384, 4096
 #: Radii of the levels below a root; nodes below the last are compared whole.  Wider levels
 #: would hold unrelated vectors together, whose radius then prunes nothing.
 RADII = (0.5, 0.25, 0.125)
@@ -102,7 +102,7 @@ def _unit(vectors: list[list[float]], width: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _visit(nodes: np.ndarray, cosine: float):
+def _visit(centres: np.ndarray, nodes: np.ndarray, cosine: float):
     """Send a vector to its own node and to each that may hold something within reach.
 
     Rows of `nodes` are (node, part, radius).  Two nodes meet under the lower
@@ -116,8 +116,7 @@ def _visit(nodes: np.ndarray, cosine: float):
             for first in range(0, len(whole), 1000):
                 batch = whole.slice(first, 1000)
                 own = np.array([places[x] for x in zip(batch["node"].to_pylist(), batch["part"].to_pylist())], np.int32)
-                distances = batch["distances"].flatten().to_numpy().reshape(len(batch), -1)
-                near = distances[:, top] <= nodes[:, 2] + reach
+                near = _to_centres(batch["embedding"].to_pylist(), centres)[:, top] <= nodes[:, 2] + reach
                 near[np.arange(len(own)), own] = True
                 row, to = np.nonzero(near)
                 rows = batch.select(["key", "embedding", "copies"]).take(pa.array(row))
@@ -168,19 +167,23 @@ def _top_nodes(classes: DataFrame, node_rows: int) -> tuple[np.ndarray, int]:
     return (_unit(rows, width) if rows else np.ones((1, 1))), total
 
 
+def _to_centres(vectors: list[list[float]], centres: np.ndarray) -> np.ndarray:
+    """Distance of each vector to each centre; the shorter ones are padded."""
+    width = max(centres.shape[1], *map(len, vectors))
+    return _distances(_unit(vectors, width), np.pad(centres, ((0, 0), (0, width - centres.shape[1]))))
+
+
 def _assign(centres: np.ndarray):
-    """Deal vectors to their nearest centre, with the distance to every centre's node in mind."""
+    """Deal vectors to their nearest centre."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = batch["embedding"].to_pylist()
-            if vectors:
-                width = max(centres.shape[1], *map(len, vectors))
-                units = _unit(vectors, width)
-                near = _distances(units, np.pad(centres, ((0, 0), (0, width - centres.shape[1]))))
+        for whole in batches:
+            for first in range(0, len(whole), 1000):
+                batch = whole.slice(first, 1000)
+                near = _to_centres(batch["embedding"].to_pylist(), centres)
                 yield pa.record_batch({
                     "key": batch["key"], "embedding": batch["embedding"], "copies": batch["copies"],
-                    "node": pa.array(near.argmin(1).astype(np.int32)), "distances": pa.array(list(near), pa.list_(pa.float64()))})
+                    "node": pa.array(near.argmin(1).astype(np.int32)), "distance": pa.array(near.min(1))})
 
     return assign
 
@@ -200,15 +203,15 @@ def near_equal_vectors(vectors: DataFrame, cosine: float = 0.9, node_rows: int =
     # Equal vectors are compared once.
     classes = stored(vectors.where("key is not null").groupBy("key").agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies")), "vectors")
     centres, total = _top_nodes(classes, node_rows)
-    placed = stored(classes.mapInArrow(_assign(centres), "key long, embedding array<double>, copies long, node int, distances array<double>"), "placed")
+    placed = stored(classes.mapInArrow(_assign(centres), "key long, embedding array<double>, copies long, node int, distance double"), "placed")
     # Large nodes are dealt on by hash, so that no task holds a whole cluster.
     limit = 2 * max(node_rows, -(-total // TOP_NODES))
     parts = placed.groupBy("node").agg(F.ceil(F.count("*") / limit).cast("int").alias("parts"))
     placed = placed.join(F.broadcast(parts), "node").withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int"))  # at most TOP_NODES rows
-    radii = placed.groupBy("node", "part").agg(F.max(F.element_at("distances", F.col("node") + 1)).alias("radius"))
+    radii = placed.groupBy("node", "part").agg(F.max("distance").alias("radius"))
     # At most TOP_NODES rows and one more per `limit` vectors, so never over 2 * TOP_NODES.
     nodes = np.array([tuple(row) for row in radii.orderBy("node", "part").collect()]).reshape(-1, 3)
-    visits = placed.mapInArrow(_visit(nodes, cosine), "key long, embedding array<double>, copies long, low int, high int, side int")
+    visits = placed.mapInArrow(_visit(centres, nodes, cosine), "key long, embedding array<double>, copies long, low int, high int, side int")
     links = stored(visits.groupBy("low", "high").applyInArrow(_links(cosine), "key long, links long, other long"), "links")
     counts = links.groupBy("key").agg(F.sum("links").alias("links"))
     components = connected_components(links.select("key", "other")).withColumnRenamed("node", "key")
