@@ -143,19 +143,31 @@ def one_slip_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     what is left of them without one character, and never all against all: a
     replaced character leaves both the same at the same place, an added one
     leaves the longer as the shorter.
+
+    A text has about twice as many keys as characters, which size estimates
+    don't see: the keys are shuffled, never broadcast, and carry a hash of the
+    text instead of the text.
     """
-    def keys(texts: DataFrame, name: str, whole: int, cut: int) -> DataFrame:
+    def texts_of(texts: DataFrame, name: str) -> DataFrame:
         text = F.col(texts.columns[0])
-        without = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.struct(
-            i.alias("place"), F.xxhash64(F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1))).alias("rest")))
+        # In as many parts as the keys need, not as few as the texts would do with.
+        parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return texts.select(text.alias(name), F.xxhash64(text).alias(f"{name}_hash")).repartition(parts, f"{name}_hash")
+
+    def keys(texts: DataFrame, name: str, whole: int, cut: int) -> DataFrame:
+        text, own = F.col(name), F.col(f"{name}_hash")
+        rests = texts.select(own, F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.xxhash64(
+            F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1)))).alias("rests"))
         found = F.concat(
-            F.array(F.struct(F.lit(0).alias("place"), F.xxhash64(text).alias("rest")), F.struct(F.lit(whole).alias("place"), F.xxhash64(text).alias("rest"))),
-            without, F.array_distinct(F.transform(without, lambda w: F.struct(F.lit(cut).alias("place"), w["rest"].alias("rest")))))
-        return texts.select(text.alias(name), F.explode(found).alias("key"))
+            F.array(F.xxhash64(F.lit(0), own), F.xxhash64(F.lit(whole), own)),
+            F.transform("rests", lambda rest, i: F.xxhash64(i + 1, rest)),
+            F.transform(F.array_distinct("rests"), lambda rest: F.xxhash64(F.lit(cut), rest)))
+        return rests.select(own, F.explode(found).alias("key"))
 
-    met = keys(left, "left", -1, -2).join(keys(right, "right", -2, -1), "key").select(
-        "left", "right", F.levenshtein("left", "right", 1).alias("slips"))
-    return met.where("slips >= 0").distinct()
+    left, right = texts_of(left, "left"), texts_of(right, "right")
+    met = keys(left, "left", -1, -2).join(keys(right, "right", -2, -1).hint("merge"), "key").select("left_hash", "right_hash").distinct()
+    return met.join(left.hint("merge"), "left_hash").join(right.hint("merge"), "right_hash").select(
+        "left", "right", F.levenshtein("left", "right", 1).alias("slips")).where("slips >= 0")
 
 
 def near_equal_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +179,7 @@ def near_equal_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     customers = with_email(inputs.customers_now(spark, tables_dir), "customer_id", "customer_email")
     pairs = one_slip_apart(signups.select("signup_email").distinct(), customers.select("customer_email").distinct()).withColumnsRenamed(
         {"left": "signup_email", "right": "customer_email"})
-    return signups.join(pairs, "signup_email").join(customers, "customer_email").select(
+    return signups.join(pairs.hint("merge"), "signup_email").join(customers.hint("merge"), "customer_email").select(
         "signup_id", "customer_id", "signup_email", "customer_email", "slips")
 
 

@@ -95,6 +95,12 @@ def test_texts_one_slip_apart_are_all_found(spark):
     assert sorted(map(tuple, got.collect())) == sorted((a, b, slips(a, b)) for a in left for b in right if slips(a, b) <= 1)
 
 
+def test_keys_of_texts_are_never_broadcast(spark, capsys):
+    texts = spark.createDataFrame([("ab@x.org",)], "t string")  # so few that Spark would broadcast them
+    behaviour.one_slip_apart(texts, texts).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_register_holds_each_loan_once_in_any_order(spark):
     def line(loan_id, amount, day, file="f", date="01/01/2024"):
         return loan_id, date, "CUS00000000001", "12", amount, "USD", "ONLINE", "5", file, dt.datetime(2024, 1, day)
