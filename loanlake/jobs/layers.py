@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.features import features_from_state, fold_feature_state
+from ..plans.audit import row_digest, unchanged
 from ..plans.bookmarks import (
     EPOCH,
     PROCESSES,
@@ -241,15 +242,15 @@ def medallion_rerun_no_new_files(spark: SparkSession, tables_dir: str) -> DataFr
     flow.run(feeds)
     # The first run's tables, pinned to the files they have now (nothing is copied).
     first = {name: flow.table(name, pinned=True) for name in TABLE_COLUMNS}
+    digests = {name: row_digest(table) for name, table in first.items()}
     results = flow.run(feeds)
     if any(r.loaded for r in results.values()):
         raise RuntimeError("second run read files")
     rows = []
     for name in TABLE_COLUMNS:
-        a, b = first[name], flow.table(name)
-        na, nb = a.count(), b.count()
-        same = na == nb and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-        rows.append((name, na, nb, same))
+        table = flow.table(name)
+        digest = row_digest(table)
+        rows.append((name, digests[name][0], digest[0], unchanged(first[name], digests[name], table, digest)))
     return spark.createDataFrame(rows, "table_name string, rows_after_first bigint, rows_after_second bigint, "
                                        "unchanged boolean")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from loanlake.plans.audit import row_digest, unchanged
 from loanlake.jobs import layers, streams
 from loanlake.plans import medallion
 from loanlake.plans.medallion import BRONZE_TABLES, TABLE_COLUMNS, Medallion
@@ -100,3 +101,14 @@ def test_empty_tables_have_the_types_of_loaded_ones(spark):
     for name in [*BRONZE_TABLES.values(), "customer_sl", "driver_sl", *LOAN_TABLES[1:]]:
         types = [[(f.name, f.dataType) for f in df.schema] for df in (flow.table(name), medallion.empty_table(spark, name))]
         assert types[0] == types[1], name
+
+
+def test_table_counts_as_unchanged_only_with_the_same_rows(spark):
+    lake = Lake.fresh(spark, "test_unchanged")
+    lake.overwrite("t", spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "n int, s string"))
+    before = lake.pinned("t")
+    for new, same in (([(2, None), (1, "a"), (1, "a")], True), ([(2, None), (2, None), (1, "a")], False), ([(1, "a"), (2, None)], False)):
+        lake.overwrite("t", spark.createDataFrame(new, "n int, s string"))
+        after = lake.read("t")
+        assert unchanged(before, row_digest(before), after, row_digest(after)) is same
+    assert unchanged(before, row_digest(before), before, row_digest(before))
