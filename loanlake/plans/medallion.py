@@ -45,7 +45,7 @@ from ..sources.feeds import new_lines
 from ..sources.lake import Lake
 from ..sources.landing import land_new_files, read_landing
 from .bookmarks import EPOCH, PROCESSES, Bookmarks
-from ..operators.features import features_from_state
+from ..operators.features import feature_state, features_from_state
 from ..operators.joins import broadcast_if_small
 from .bronze import (
     LoadResult,
@@ -173,9 +173,9 @@ class Medallion:
         lake = self.lake
         if not lake.exists("transactions_sl"):
             return
-        loans, risk = lake.read("transactions_sl"), self.table("driver_sl")
-        lake.overwrite("aggLoanTrx", loan_detail(loans, risk))
-        lake.overwrite("feature_loan_trx", features_from_state(loan_feature_state(loans, risk_sums(risk))))
+        lake.overwrite("aggLoanTrx", loan_detail(lake.read("transactions_sl"), self.table("driver_sl")))
+        # From the stored detail: another join would shuffle all loans again.
+        lake.overwrite("feature_loan_trx", features_from_state(feature_state(lake.read("aggLoanTrx"))))
 
     def without_withdrawn(self, loans: DataFrame) -> DataFrame:
         """Loan rows (with InputFile) without those of withdrawn files."""
