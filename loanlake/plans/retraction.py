@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ..operators.features import features_from_state
+from ..operators.features import feature_state, features_from_state
 from ..operators.joins import broadcast_if_small, same_keys
 from ..schemas import FEATURES
 from ..sources.lake import stored
-from .gold import loan_detail, loan_feature_state, risk_sums
+from .gold import loan_detail
 from .medallion import WITHDRAWN_FILES, Medallion
 
 # Feature group columns that a loan itself has.
@@ -48,11 +48,11 @@ def withdraw_loan_files(flow: Medallion, path_part: str) -> int:
     features, risk = lake.pinned("feature_loan_trx"), flow.table("driver_sl")
     _record(flow, files)
     lake.overwrite("transactions_sl", before.join(files, "InputFile", "left_anti").select(*before.columns))
-    loans = lake.read("transactions_sl")
-    lake.overwrite("aggLoanTrx", loan_detail(loans, risk))
+    lake.overwrite("aggLoanTrx", loan_detail(lake.read("transactions_sl"), risk))
     touched = broadcast_if_small(touched)
-    left = loans.join(touched, same_keys(loans, touched, LOAN_KEYS), "left_semi")
-    again = features_from_state(loan_feature_state(left, risk_sums(risk))).select(*FEATURES)
+    detail = lake.read("aggLoanTrx")
+    left = detail.join(touched, same_keys(detail, touched, LOAN_KEYS), "left_semi")
+    again = features_from_state(feature_state(left)).select(*FEATURES)
     untouched = features.join(touched, same_keys(features, touched, LOAN_KEYS), "left_anti").select(*FEATURES)
     lake.overwrite("feature_loan_trx", untouched.unionByName(again))
     return found

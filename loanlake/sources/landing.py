@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from ..operators.joins import broadcast_if_small
 from ..schemas import FILE_MODIFIED, INPUT_FILE, text_schema
 from .feeds import CSV_OPTIONS
+from .lake import CODEC
 
 LANDING_MONTH = "landing_month"
 LANDING_BATCH = "landing_batch"
@@ -140,6 +141,6 @@ def land_new_files(spark: SparkSession, lines: DataFrame, folder: str, columns:
          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
          .csv(folder))
     else:
-        writer.parquet(folder)
+        writer.option("compression", CODEC).parquet(folder)
     _record_files(files, folder, name)
     return batch.select(*columns, SOURCE_FILE)

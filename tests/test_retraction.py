@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlake.plans.audit import row_digest, unchanged
 from loanlake.jobs import layers, streams
-from loanlake.plans import medallion
+from loanlake.plans import gold, medallion
 from loanlake.plans.medallion import BRONZE_TABLES, TABLE_COLUMNS, Medallion
 from loanlake.plans.retraction import withdraw_loan_files
 from loanlake.sources.lake import Lake
@@ -112,3 +112,15 @@ def test_table_counts_as_unchanged_only_with_the_same_rows(spark):
         after = lake.read("t")
         assert unchanged(before, row_digest(before), after, row_digest(after)) is same
     assert unchanged(before, row_digest(before), before, row_digest(before))
+
+
+def test_a_load_and_a_withdrawal_join_the_loans_once_each(spark, monkeypatch):
+    joined = []
+    join = gold.split_hot_join
+    monkeypatch.setattr(gold, "split_hot_join", lambda large, *rest: joined.append(1) or join(large, *rest))
+    flow = Medallion(Lake.fresh(spark, "test_joins"))
+    feeds = all_feeds(spark)
+    flow.run(feeds)
+    assert len(joined) == 1
+    withdraw_loan_files(flow, feeds["loan_feed"].first()["input_file"])
+    assert len(joined) == 2
