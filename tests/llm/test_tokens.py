@@ -6,9 +6,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from loanlake.llm import tokens
 from loanlake.llm.packing import pack_documents, pack_lengths
 from loanlake.llm.tokens import token_counts
 
@@ -87,3 +89,25 @@ def test_empty_and_repeated_rows(spark):
     file = f"{FOLDER}/word_bpe_49k.json"
     assert pack_documents(frame(spark, [(1, "x")]).limit(0), file).count() == 0
     assert pack_documents(frame(spark, [(1, "x"), (1, "x"), (None, None)]), file).count() == 3
+
+
+def test_words_are_encoded_once_among_many_others(monkeypatch):
+    with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as file:
+        encoder = tokens.Encoder(file.read())
+    encoded, of_word = [], encoder._of_word
+    monkeypatch.setattr(encoder, "_of_word", lambda piece: encoded.append(piece) or of_word(piece))
+    monkeypatch.setattr(tokens, "REMEMBERED", 5)
+    texts = pa.array([" ".join(f"w{chr(97 + i)}{chr(97 + j)}" for j in range(26)) for i in range(4)])
+    first = tokens.word_ids(encoder, texts)
+    assert tokens.word_ids(encoder, texts) == first == encoder.ids(texts.to_pylist())
+    assert len(encoded) == len(set(encoded)) == 4 * 26
+
+
+def test_ids_stay_right_when_old_words_make_room(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 12)
+    with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as file:
+        encoder = tokens.Encoder(file.read())
+    rng = random.Random(3)
+    for _ in range(20):
+        texts = [" ".join(rng.choices(ODD, k=rng.randrange(4))) for _ in range(3)]
+        assert tokens.word_ids(encoder, pa.array(texts)) == encoder.ids(texts)
