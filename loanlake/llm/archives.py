@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.sources.lake import stored
+
 #: Header fields by ARC version.
 ARC_FIELDS = {
     "1": ("url", "ip", "date", "content_type", "length"),
@@ -98,6 +100,7 @@ def convert_arcs(spark: SparkSession, arcs: str, warcs: str, least_bytes: int =
     # Revisits are found on rows without payloads; the payloads then meet them by record id, however many are equal.
     narrow = files.mapInArrow(_parse(False), _RECORDS).where(F.col("length") >= least_bytes).select(
         "digest", F.struct((F.col("date") if order is None else order).alias("order"), "record_id", "url", "date").alias("record"))
+    narrow = stored(narrow, "arc-records", compression="zstd")  # used twice below, while parsing is costly
     first = narrow.groupBy("digest").agg(F.min("record").alias("first"), F.count("*").alias("records")).where("records > 1")
     revisits = narrow.join(first, "digest").where("record.record_id != first.record_id").select("record.record_id", "first").dropDuplicates(["record_id"])
     records = files.mapInArrow(_parse(True), _RECORDS).join(revisits.hint("shuffle_hash"), "record_id", "left")

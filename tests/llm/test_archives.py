@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from loanlake.llm import archives
 from loanlake.llm.archives import convert_arcs, read_warcs
 
 FIELDS = {1: "URL IP-address Archive-date Content-type Archive-length", 2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
@@ -64,3 +65,31 @@ def test_no_files(spark, scratch):
     os.makedirs(f"{scratch}/arcs")
     convert_arcs(spark, f"{scratch}/arcs", f"{scratch}/warcs")
     assert read_warcs(spark, f"{scratch}/warcs").count() == 0
+
+
+def test_files_are_parsed_once_for_digests_and_once_for_payloads(spark, scratch, monkeypatch):
+    os.makedirs(f"{scratch}/arcs")
+    http = b"HTTP/1.1 200 OK\r\n\r\n"
+    with open(f"{scratch}/arcs/one.arc", "wb") as f:
+        f.write(arc(1, [(f"http://{host}/", "20020101000000", http + b"same page " * 20) for host in "abc"]))
+    parse, log = archives._parse, f"{scratch}/parsed"
+
+    def logged(with_payload):
+        inner = parse(with_payload)
+
+        def run(batches):
+            def seen():
+                for batch in batches:
+                    with open(log, "a") as f:
+                        f.write(f"{with_payload}\n" * batch.num_rows)
+                    yield batch
+
+            return inner(seen())
+
+        return run
+
+    monkeypatch.setattr(archives, "_parse", logged)
+    convert_arcs(spark, f"{scratch}/arcs", f"{scratch}/warcs")
+    with open(log) as f:
+        assert sorted(f.read().split()) == ["False", "True"]
+    assert read_warcs(spark, f"{scratch}/warcs").where("record_type = 'revisit'").count() == 2
