@@ -1,8 +1,10 @@
 """Embedding links against all cosines of a small made-up table."""
 
+import time
+
 import numpy as np
 
-from loanlake.llm.vectors import near_equal_vectors
+from loanlake.llm.vectors import Node, _leaf_pairs, near_equal_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, key int, node string"
 
@@ -41,3 +43,22 @@ def test_odd_rows(spark):
     assert sorted(map(str, near_equal_vectors(df).select("vec_id", "n_links", "component_id").collect())) == [
         "Row(vec_id=4, n_links=2, component_id=4)"] * 2 + ["Row(vec_id=None, n_links=2, component_id=4)"]
     assert near_equal_vectors(df.limit(0)).count() == 0
+
+
+def test_far_vectors_cost_less_than_three_products_of_all_pairs():
+    rng = np.random.default_rng(8)
+    units = rng.normal(size=(8000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    sides = [Node.build(units, half) for half in np.split(np.arange(8000), 2)]
+
+    def cpu_seconds(work):
+        times = []
+        for _ in range(3):
+            start = time.process_time()
+            work()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    plain = cpu_seconds(lambda: [units[first:first + 512] @ units[4000:].T >= 0.9 for first in range(0, 4000, 512)])
+    walked = cpu_seconds(lambda: list(_leaf_pairs(units, *sides, np.sqrt(0.2))))
+    assert walked < 2.8 * plain
