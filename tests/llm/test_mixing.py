@@ -47,3 +47,14 @@ def test_targets_copies_and_reruns(spark):
 
 def test_empty_table(spark):
     assert mixed_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_number_of_jobs_stays_small(spark):
+    rng = random.Random(3)
+    docs = [(i, "word " * int(rng.paretovariate(1.1) * 5), "abc"[i % 3], 1, "x") for i in range(500)]
+    spark.sparkContext.setJobGroup("mixing", "count the jobs of one mix")
+    try:
+        mixed_documents(spark.createDataFrame(docs, SCHEMA)).collect()
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("mixing")) < 70
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
