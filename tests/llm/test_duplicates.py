@@ -77,6 +77,16 @@ def test_components_of_a_long_path_and_a_hub(spark):
     assert got == {i: 0 for i in range(101)} | {500 + i: 500 for i in range(200)}
 
 
+def test_components_that_are_stars_take_few_jobs(spark):
+    edges = [(i % 7, i) for i in range(7, 300)]
+    spark.sparkContext.setJobGroup("stars", "count the jobs for finished components")
+    try:
+        assert dict(connected_components(spark.createDataFrame(edges, "x long, y long")).collect()) == {i: i % 7 for i in range(300)}
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("stars")) < 12
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_exact_duplicates_with_and_without_spill_files(spark):
     docs = made_up_documents(10) + [(9100, None), (9101, "x " * 4000), (9102, "x " * 4000 + "y")]
     groups = {}
