@@ -33,12 +33,15 @@ from pyspark.sql import functions as F
 from ..operators.joins import broadcast_if_small
 from ..schemas import FILE_MODIFIED, INPUT_FILE, text_schema
 from .feeds import CSV_OPTIONS
-from .lake import CODEC
+from .lake import CODEC, partitions_side_by_side
 
 LANDING_MONTH = "landing_month"
 LANDING_BATCH = "landing_batch"
 SOURCE_FILE = "source_file"
 SOURCE_MODIFIED = "source_modified"
+# Bytes of distinct values an open Parquet file keeps per column: enough for dates, paths and currencies,
+# while ids and amounts hardly repeat.
+DICTIONARY_BYTES = 64 * 1024
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
@@ -136,11 +139,12 @@ def land_new_files(spark: SparkSession, lines: DataFrame, folder: str, columns:
                 .withColumn(LANDING_BATCH, F.lit(name)))
     writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(LANDING_MONTH, LANDING_BATCH))
-    if fmt == "csv":
-        (writer.options(**CSV_OPTIONS).option("quoteAll", "true")
-         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-         .csv(folder))
-    else:
-        writer.option("compression", CODEC).parquet(folder)
+    with partitions_side_by_side(out):
+        if fmt == "csv":
+            (writer.options(**CSV_OPTIONS).option("quoteAll", "true")
+             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+             .csv(folder))
+        else:
+            writer.option("compression", CODEC).option("parquet.dictionary.page.size", DICTIONARY_BYTES).parquet(folder)
     _record_files(files, folder, name)
     return batch.select(*columns, SOURCE_FILE)

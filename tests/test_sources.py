@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loanlake.schemas import DRIVER_FEED
+from loanlake.sources import lake
 from loanlake.sources.feeds import read_landed_csv
 from loanlake.sources.jdbc import numbered_id_bounds, range_predicates
 from loanlake.sources.landing import land_new_files, read_landing
@@ -50,6 +52,42 @@ def test_parquet_landing_is_exact(spark, scratch):
     assert rows(read_landing(spark, folder, DRIVER_FEED)) == rows(lines)
 
 
+def test_landing_keeps_months_open_instead_of_sorting_lines(spark, scratch, monkeypatch):
+    spark.sql(f"CREATE TABLE by_month (x bigint, month bigint) USING parquet PARTITIONED BY (month) LOCATION '{scratch}/by_month'")
+
+    def write_plan():
+        return spark.sql("EXPLAIN INSERT INTO by_month SELECT id, id % 3 FROM range(9)").first()[0]
+
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_plan(writer, *args, **kwargs):
+        plans.append(write_plan())
+        write(writer, *args, **kwargs)
+
+    try:
+        monkeypatch.setattr(DataFrameWriter, "parquet", noting_plan)
+        land_new_files(spark, driver_lines(spark), f"{scratch}/landing", DRIVER_FEED)
+        lines_written, files_recorded = plans
+        assert "Sort" not in lines_written
+        assert "Sort" in files_recorded and "Sort" in write_plan()  # the session's own setting is back
+    finally:
+        spark.sql("DROP TABLE by_month")
+
+
+def test_landing_more_months_than_open_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lake, "OPEN_PARTITIONS", 2)
+    # Made-up lines of five monthly files in turn, some repeated, with NULL and empty values.
+    lines = spark.range(0, 60, 1, 1).select(
+        *[F.when(F.col("id") % 7 == i, None).when(F.col("id") % 11 == i, "").otherwise((F.col("id") % 20).cast("string")).alias(c)
+          for i, c in enumerate(DRIVER_FEED)],
+        F.format_string("d%d.txt", F.col("id") % 5).alias("input_file"),
+        F.add_months(F.lit(T1), (F.col("id") % 5).cast("int")).cast("timestamp").alias("file_modified"))
+    for fmt in ("parquet", "csv"):
+        land_new_files(spark, lines, f"{scratch}/{fmt}", DRIVER_FEED, fmt=fmt)
+        expected = lines.replace("", None) if fmt == "csv" else lines
+        assert rows(read_landing(spark, f"{scratch}/{fmt}", DRIVER_FEED, fmt=fmt)) == rows(expected)
+
+
 def test_landed_csv_lineage_and_modified_after(spark, scratch):
     folder = f"{scratch}/feed"
     os.makedirs(folder)
